@@ -19,7 +19,7 @@ from moodmill.operators.reports import ratio, sentiment_counts, zero_fill
 REGULAR_PHASES = ("pre_match", "first_half", "half_time", "second_half", "post_match")
 GOAL_PHASES = ("goal_for", "goal_against")
 
-_HOUR = F.expr("interval 1 hour")
+
 
 
 def in_intervals(posts: DataFrame, intervals: DataFrame, keys: list) -> DataFrame:
@@ -33,7 +33,7 @@ def in_intervals(posts: DataFrame, intervals: DataFrame, keys: list) -> DataFram
         *keys,
         "start_ts",
         "end_ts",
-        F.explode(F.sequence(utc_hour("start_ts"), utc_hour(stop), _HOUR)).alias("_hour"),
+        F.explode(F.sequence(utc_hour("start_ts"), utc_hour(stop), F.expr("interval 1 hour"))).alias("_hour"),
     )
     p = posts.withColumn("_hour", utc_hour("ts"))
     j = p.join(F.broadcast(hours), "_hour")

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from moodmill.functions.text import place_label
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan is narrower than
+    its parallelism (a few large files), so the per-row work after it uses
+    every core.  Wide scans, the normal case at scale, are left alone."""
+    n = df.rdd.getNumPartitions()
+    p = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(p) if n < p else df
+
+
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id.  Redelivered rows are exact copies, so any copy serves."""
     return posts.dropDuplicates(["post_id"])

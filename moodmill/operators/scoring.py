@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.numbers import SCORE_TYPE
 from moodmill.functions.votes import anchored_vote, majority_vote
 from moodmill.operators.lexicons import ANCHOR, LEXICONS
-from moodmill.operators.posts import dedupe_posts, drop_reposts, drop_unusable, filter_language, with_place
+from moodmill.operators.posts import dedupe_posts, drop_reposts, drop_unusable, filter_language, spread, with_place
 from moodmill.operators.tokens import tokenize
 from moodmill.operators.tracks import filter_keywords
 
@@ -35,11 +35,16 @@ BROADCAST_LEXICON_ROWS = 2_000_000
 SCORE_COLUMNS = tuple(f"{name}_score" for name in LEXICONS)
 
 
-def lexicon_side(lexicons: DataFrame, max_rows: int = BROADCAST_LEXICON_ROWS) -> DataFrame:
+def lexicon_side(lexicons: DataFrame, max_rows: int = BROADCAST_LEXICON_ROWS, bound: int | None = None) -> DataFrame:
     """The lexicon table prepared for the token lookup.
 
-    It is cached (it is read by every lookup) and broadcast when its row count
-    is within ``max_rows``; otherwise it is left to a shuffle join."""
+    It is broadcast when its size is proven within ``max_rows``: ``bound`` is
+    an upper bound on its rows known in advance (such as the number of lines
+    of the lexicon files, which Parquet metadata gives without a scan);
+    without one the built table is cached and counted.  Beyond the limit the
+    lookup is left to a shuffle join."""
+    if bound is not None and bound <= max_rows:
+        return F.broadcast(lexicons)
     lex = lexicons.persist(StorageLevel.MEMORY_AND_DISK)
     if lex.count() <= max_rows:
         return F.broadcast(lex)
@@ -83,6 +88,8 @@ def kept_posts(posts: DataFrame, track_list: list, langs=("en",), repost_prefix=
     p = drop_unusable(posts)
     p = filter_language(p, langs)
     p = drop_reposts(p, repost_prefix)
+    if not p.isStreaming:
+        p = spread(p)
     return filter_keywords(p, track_list)
 
 

@@ -52,20 +52,28 @@ def _condition(mode: str, lp: str, w: list, ltext: Column, twords: Column) -> Co
 
 
 def matched_track_ids(track_list: list, text: Column) -> Column:
-    """Array of the ids of tracks whose rule matches ``text`` (null text: none)."""
-    ltext = lower_text(text)
-    twords = words(ltext)
-    chunks = []
-    for i in range(0, len(track_list), TRACK_CHUNK):
-        part = track_list[i : i + TRACK_CHUNK]
-        arr = F.array(
-            *[F.when(_condition(m, lp, w, ltext, twords), F.lit(tid)) for tid, m, lp, w in part]
-        )
-        chunks.append(F.filter(arr, lambda x: x.isNotNull()))
-    if not chunks:
-        return F.array().cast("array<bigint>")
-    out = chunks[0] if len(chunks) == 1 else F.concat(*chunks)
-    return F.when(text.isNotNull(), out).otherwise(F.array().cast("array<bigint>"))
+    """Array of the ids of tracks whose rule matches ``text`` (null text: none).
+
+    The lowered text and its words are computed once per row and bound to a
+    lambda, so every track tests the same values."""
+    empty = F.array().cast("array<bigint>")
+    if not track_list:
+        return empty
+
+    def body(s):
+        chunks = []
+        for i in range(0, len(track_list), TRACK_CHUNK):
+            part = track_list[i : i + TRACK_CHUNK]
+            arr = F.array(
+                *[F.when(_condition(m, lp, w, s["lt"], s["tw"]), F.lit(tid)) for tid, m, lp, w in part]
+            )
+            chunks.append(F.filter(arr, lambda x: x.isNotNull()))
+        return chunks[0] if len(chunks) == 1 else F.concat(*chunks)
+
+    lt = lower_text(text)
+    bound = F.array(F.struct(lt.alias("lt"), words(lt).alias("tw")))
+    ids = F.get(F.transform(bound, body), 0).cast("array<bigint>")
+    return F.when(text.isNotNull(), ids).otherwise(empty)
 
 
 def with_tracks(posts: DataFrame, track_list: list, col: str = "track_ids") -> DataFrame:

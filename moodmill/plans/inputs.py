@@ -36,7 +36,13 @@ class Inputs:
 
     @cached_property
     def lexicon_lookup(self) -> DataFrame:
-        return lexicon_side(self.lexicons)
+        # Each file line yields at most one entry, so the line count bounds the table.
+        files = list(self.lexicon_files.values())
+        union = files[0].select("line_no")
+        for df in files[1:]:
+            union = union.unionByName(df.select("line_no"))
+        lines = union.count()
+        return lexicon_side(self.lexicons, bound=lines)
 
     @cached_property
     def stopwords(self) -> DataFrame:
