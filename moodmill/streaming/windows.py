@@ -53,9 +53,10 @@ def windowed_sentiment_stream(
     width_seconds: int = 10,
     glob: str | None = None,
     available_now: bool = False,
+    max_files_per_trigger: int | None = None,
     trigger_seconds: int = 10,
 ) -> StreamingQuery:
-    stream = read_posts(spark, source, streaming=True, glob=glob)
+    stream = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
     state_path = f"{out_path}/_watermark"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -116,9 +117,10 @@ def alert_stream(
     share: float = 0.5,
     glob: str | None = None,
     available_now: bool = False,
+    max_files_per_trigger: int | None = None,
     trigger_seconds: int = 10,
 ) -> StreamingQuery:
-    stream = kept_posts(read_posts(spark, source, streaming=True, glob=glob), track_list)
+    stream = kept_posts(read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger), track_list)
     parts_path = f"{out_path}/_parts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
