@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.operators.lexicons import LEXICONS
+from moodmill.functions.votes import anchored_vote, majority_vote
+from moodmill.operators.lexicons import ANCHOR, LEXICONS
 
 
 def holdout(col: str = "post_id", k: int = 5):
@@ -29,17 +30,27 @@ def _label_indexer(train: DataFrame):
 def learn_vote_weights(rated: DataFrame, consensus: DataFrame) -> DataFrame:
     """Learn to combine the four lexicon scores into a label.
 
-    Features are the four scores and their signs, so the model can represent
-    any weighted vote of the lexicons.  Returns a predicted label for every
-    held-out labelled post."""
+    Every feature is a function of the four scores alone: the scores, their
+    signs, the counts of positive and negative scores, and the two
+    hand-written votes, so the model can fall back on either rule and weigh
+    the lexicons beyond them.  Returns a predicted label for every held-out
+    labelled post."""
     lab = consensus.where(F.col("label").isNotNull()).select("post_id", "label")
     ex = rated.join(lab, "post_id")
     feats = []
+    scores = [F.col(f"{n}_score") for n in LEXICONS]
     for n in LEXICONS:
         ex = ex.withColumn(f"{n}_x", F.col(f"{n}_score").cast("double")).withColumn(
             f"{n}_s", F.signum(F.col(f"{n}_score")).cast("double")
         )
         feats += [f"{n}_x", f"{n}_s"]
+    ex = (
+        ex.withColumn("_npos", sum(F.when(s > 0, 1.0).otherwise(0.0) for s in scores))
+        .withColumn("_nneg", sum(F.when(s < 0, 1.0).otherwise(0.0) for s in scores))
+        .withColumn("_majority", majority_vote(scores))
+        .withColumn("_anchored", anchored_vote(scores, F.col(f"{ANCHOR}_score")))
+    )
+    feats += ["_npos", "_nneg", "_majority", "_anchored"]
     train = ex.where(~holdout())
     test = ex.where(holdout())
     indexer = _label_indexer(train)
