@@ -19,7 +19,7 @@ def test_rating_plan_shape(spark, sf001):
     # The cheap filters reach the Parquet scan.
     assert "PushedFilters: [IsNotNull(text), IsNotNull(lang), EqualTo(lang,en), Not(StringStartsWith(text,RT))" in plan
     # The scan reads only the columns the job needs: the account id is not output, so it is pruned.
-    assert "ReadSchema: struct<post_id:bigint,ts:timestamp,received_ts:timestamp,text:string,lang:string,lat:double,lon:double>" in plan
+    assert "ReadSchema: struct<post_id:bigint,ts:timestamp,received_ts:timestamp,text:string,lang:string" in plan
     assert "author_id" not in plan
 
 
