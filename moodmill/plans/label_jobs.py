@@ -47,3 +47,37 @@ def train_post_classifier(spark: SparkSession, root: str) -> DataFrame:
     labelled = posts.join(consensus.select("post_id", "label"), "post_id")
     targets = inp.rated().select("post_id", F.col("Tweet").alias("text"))
     return ml.train_post_classifier(labelled, targets)
+
+
+# Reference SQL (DuckDB dialect) for the label jobs; tests compare the jobs with it.
+_KEPT_LABELS_SQL = """
+kept AS (
+    SELECT post_id, annotator_id, arg_max(lab, (labelled_ts, label_id)) AS label
+    FROM (SELECT *, lower(trim(label)) AS lab FROM post_labels)
+    WHERE lab IN ('positive', 'negative', 'neutral')
+    GROUP BY post_id, annotator_id
+)"""
+
+LABEL_CONSENSUS_SQL = "WITH" + _KEPT_LABELS_SQL + """,
+counts AS (SELECT post_id, label, count(*) AS c FROM kept GROUP BY post_id, label),
+per AS (
+    SELECT post_id, sum(c) AS votes, max(c) AS top, arg_max(label, c) AS best,
+           count(*) FILTER (WHERE c = (SELECT max(c2.c) FROM counts c2 WHERE c2.post_id = counts.post_id)) AS n_top
+    FROM counts GROUP BY post_id
+)
+SELECT post_id, CAST(votes AS INTEGER) AS votes,
+       CASE WHEN n_top = 1 THEN best END AS label,
+       CASE WHEN n_top = 1 THEN top / votes END AS agreement
+FROM per
+"""
+
+ANNOTATOR_AGREEMENT_SQL = "WITH" + _KEPT_LABELS_SQL + """,
+pairs AS (
+    SELECT a.annotator_id, count(b.annotator_id) AS pairs, count(*) FILTER (WHERE a.label = b.label) AS agree
+    FROM kept a LEFT JOIN kept b ON a.post_id = b.post_id AND a.annotator_id <> b.annotator_id
+    GROUP BY a.annotator_id
+)
+SELECT annotator_id, CAST(pairs AS BIGINT) AS pairs, CAST(agree AS BIGINT) AS agree,
+       CASE WHEN pairs > 0 THEN agree / pairs END AS rate
+FROM pairs
+"""

@@ -224,3 +224,47 @@ def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     tokens = tokenize(dedupe_posts(inp.posts.select("post_id", "text")), inp.stopwords)
     return tr.heavy_hitters(tokens)
+
+
+# Reference SQL (DuckDB dialect) for the delivered-stream reports; tests
+# compare the jobs with it.
+_DISTINCT_POSTS = "(SELECT DISTINCT * FROM posts)"
+
+REDELIVERY_REPORT_SQL = """
+SELECT CAST(received_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT post_id) AS BIGINT) AS distinct_posts,
+       CAST(count(*) - count(DISTINCT post_id) AS BIGINT) AS extra_copies
+FROM posts GROUP BY 1
+"""
+
+LATE_POST_REPORT_SQL = f"""
+SELECT day, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE lag > 60) AS BIGINT) AS late_1m,
+       CAST(count(*) FILTER (WHERE lag > 3600) AS BIGINT) AS late_1h,
+       CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS late_1d,
+       max(lag) AS max_lag_s
+FROM (
+    SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+           (epoch_us(received_ts) - epoch_us(ts)) / 1000000.0 AS lag
+    FROM {_DISTINCT_POSTS}
+) GROUP BY day
+"""
+
+REPOST_SHARE_BY_HOUR_SQL = f"""
+SELECT hour, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE starts_with(text, 'RT')) AS BIGINT) AS reposts,
+       CAST(count(*) FILTER (WHERE lang IS NULL OR lang <> 'en') AS BIGINT) AS non_english,
+       count(*) FILTER (WHERE starts_with(text, 'RT')) / count(*) AS repost_share
+FROM (SELECT make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS hour, text, lang FROM {_DISTINCT_POSTS})
+GROUP BY hour
+"""
+
+REPEATED_TEXTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, text) AS INTEGER) AS rank, text, posts, authors, first_ts
+FROM (
+    SELECT text, CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT author_id) AS BIGINT) AS authors, min(ts) AS first_ts
+    FROM {_DISTINCT_POSTS} WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2
+)
+QUALIFY rank <= 50
+"""
