@@ -14,7 +14,7 @@ def _positives(scores) -> Column:
 
 
 def anchored_vote(scores, anchor: Column) -> Column:
-    """The job's original vote.  Each lexicon votes up when its score is
+    """The anchored vote, the job's default.  Each lexicon votes up when its score is
     positive; otherwise it votes down only when the anchor lexicon's score is
     negative.  With p positive scores among k lexicons the rating is therefore
     sign(2p - k) when the anchor is negative, else 1 if p > 0 and 0 if p = 0."""

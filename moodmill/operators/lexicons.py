@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.numbers import SCORE_TYPE, parse_decimal
 
-# Lexicon names in vote order; the second one anchors the original vote.
+# Lexicon names in vote order; the second one anchors the default vote.
 LEXICONS = ("emotion", "hashtag", "polarity", "affect")
 ANCHOR = "hashtag"
 

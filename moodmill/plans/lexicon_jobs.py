@@ -8,8 +8,7 @@ from moodmill.operators import lexicons as lx
 from moodmill.operators.tokens import read_stopwords as _read_stopwords
 from moodmill.plans.inputs import Inputs
 
-# Substring looked up by the term search when none is given: the word the
-# original job printed while checking its emotion lexicon.
+# Substring looked up by the term search when the caller gives none.
 DEFAULT_TERM_SEARCH = "angry"
 
 
