@@ -74,10 +74,10 @@ def stream_results(rated: DataFrame, width_seconds: int = 10) -> DataFrame:
 
 
 def distinct_results_overall(rated: DataFrame) -> DataFrame:
-    """Distinct results over the whole table with how many posts gave each."""
-    return rated.groupBy("Tweet", "ratings", "place").agg(
-        F.count_distinct("post_id").alias("n")
-    )
+    """Distinct results over the whole table with how many posts gave each.
+
+    The rated table has one row per post, so counting rows counts posts."""
+    return rated.groupBy("Tweet", "ratings", "place").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_results_daily(rated: DataFrame) -> DataFrame:
@@ -309,8 +309,9 @@ def post_hashtags(posts: DataFrame, keep=("post_id",)) -> DataFrame:
 
 
 def trending_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    # One row per (post, tag), so rows count distinct posts.
     tags = post_hashtags(posts, keep=("post_id", "ts"))
-    g = tags.groupBy(utc_day("ts").alias("day"), "tag").agg(F.count_distinct("post_id").alias("posts"))
+    g = tags.groupBy(utc_day("ts").alias("day"), "tag").agg(F.count(F.lit(1)).alias("posts"))
     return rank_top(g, ["day"], [F.desc("posts"), F.asc("tag")], k).select("day", "rank", "tag", "posts")
 
 
