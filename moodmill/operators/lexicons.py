@@ -212,3 +212,31 @@ def lexicon_summary(lexicons: DataFrame, spark=None) -> DataFrame:
         F.col("min_score").cast(SCORE_TYPE).alias("min_score"),
         F.col("max_score").cast(SCORE_TYPE).alias("max_score"),
     )
+
+
+def overridden_lines(files: dict) -> DataFrame:
+    """Usable lines of the last-line-wins lexicons (polarity, affect) that a
+    later line for the same term overrides, with the line that wins.
+
+    For polarity this includes ``#term`` lines colliding with ``term`` once
+    every ``#`` is removed."""
+    out = None
+    for name in ("polarity", "affect"):
+        if name not in files:
+            continue
+        parsed = parse_lines(files[name], name)
+        rows = parsed.where(usable(parsed, name)).select("line_no", "line", "term", "value")
+        win = rows.groupBy("term").agg(
+            F.max("line_no").alias("winner_line_no"), F.max_by("value", "line_no").alias("winner_score")
+        )
+        part = rows.join(win, "term").where(F.col("line_no") < F.col("winner_line_no")).select(
+            F.lit(name).alias("lexicon"),
+            "term",
+            F.col("line_no").cast("bigint").alias("line_no"),
+            "line",
+            F.col("value").cast(SCORE_TYPE).alias("score"),
+            F.col("winner_line_no").cast("bigint").alias("winner_line_no"),
+            F.col("winner_score").cast(SCORE_TYPE).alias("winner_score"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -74,3 +74,21 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     total = tokens.agg(F.count(F.lit(1)).alias("T")).withColumn("_k", F.lit(1))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.where(F.col("est_count") >= F.col("T") * support).select("term", "est_count")
+
+
+def lexicon_match_by_month(rated: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per UTC month of creation and lexicon: rated posts, posts with at least
+    one token found in the lexicon, and their share; every lexicon appears for
+    every month with rated posts."""
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")), "month")
+    months = rated.select("post_id", month.alias("month"))
+    per_month = months.groupBy("month").agg(F.count(F.lit(1)).alias("posts"))
+    hit = matches.select("post_id", "lexicon").distinct().join(months, "post_id")
+    counts = hit.groupBy("month", "lexicon").agg(F.count(F.lit(1)).alias("matched_posts"))
+    grid = per_month.withColumn("_k", F.lit(1)).join(
+        F.broadcast(lexicon_names(rated.sparkSession).withColumn("_k", F.lit(1))), "_k"
+    ).drop("_k")
+    out = grid.join(counts, ["month", "lexicon"], "left").select(
+        "month", "lexicon", "posts", F.coalesce("matched_posts", F.lit(0)).cast("bigint").alias("matched_posts")
+    )
+    return out.withColumn("share", ratio(F.col("matched_posts"), F.col("posts")))

@@ -91,3 +91,43 @@ def match_tracked_posts(posts: DataFrame, track_list: list) -> DataFrame:
         "post_id", F.explode(matched_track_ids(track_list, F.col("text"))).alias("track_id")
     )
     return m.distinct()
+
+
+def track_overlap(posts: DataFrame, track_list: list) -> DataFrame:
+    """For each pair of active tracks, the distinct posts both match, each
+    one's total and the Jaccard overlap; only pairs sharing a post appear.
+
+    A post matches at most the few configured tracks, so the pairs built
+    inside one post are bounded by the track list, not by the data."""
+    per = posts.where(F.col("text").isNotNull()).select(
+        "post_id", F.array_sort(F.array_distinct(matched_track_ids(track_list, F.col("text")))).alias("t")
+    ).dropDuplicates(["post_id"])
+    per = per.persist()
+    totals = per.select(F.explode("t").alias("track_id")).groupBy("track_id").agg(F.count(F.lit(1)).alias("posts"))
+    pairs = per.where(F.size("t") >= 2).select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "t",
+                    lambda x, i: F.transform(
+                        F.slice("t", i + 2, F.greatest(F.size("t") - i - 1, F.lit(1))),
+                        lambda y: F.struct(x.alias("a"), y.alias("b")),
+                    ),
+                )
+            )
+        ).alias("p")
+    ).where(F.col("p.a") < F.col("p.b"))
+    both = pairs.groupBy(F.col("p.a").alias("track_a"), F.col("p.b").alias("track_b")).agg(
+        F.count(F.lit(1)).alias("posts_both")
+    )
+    ta = F.broadcast(totals.select(F.col("track_id").alias("track_a"), F.col("posts").alias("posts_a")))
+    tb = F.broadcast(totals.select(F.col("track_id").alias("track_b"), F.col("posts").alias("posts_b")))
+    out = both.join(ta, "track_a").join(tb, "track_b")
+    return out.select(
+        "track_a",
+        "track_b",
+        "posts_both",
+        "posts_a",
+        "posts_b",
+        (F.col("posts_both") / (F.col("posts_a") + F.col("posts_b") - F.col("posts_both"))).alias("jaccard"),
+    )

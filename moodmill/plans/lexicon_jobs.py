@@ -144,3 +144,8 @@ WHERE len(f) < need OR try_cast(trim(f[vi]) AS DECIMAL(38,18)) IS NULL
 READ_STOPWORDS_SQL = """
 SELECT DISTINCT term FROM (SELECT unnest(string_split(line, ',')) AS term FROM stopword_lines) WHERE term <> ''
 """
+
+
+def overridden_lexicon_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Polarity and affect lines that a later line for the same term overrides."""
+    return lx.overridden_lines(Inputs(spark, root).lexicon_files)

@@ -50,3 +50,21 @@ def rate_posts_majority(spark: SparkSession, root: str) -> DataFrame:
     return rated.select(
         "post_id", majority_vote(scores).alias("ratings"), F.col("ratings").alias("anchored")
     )
+
+
+def track_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of active tracks matching the same posts."""
+    from moodmill.operators.tracks import track_overlap as _overlap
+
+    inp = Inputs(spark, root)
+    return _overlap(inp.posts.select("post_id", "text"), inp.tracks)
+
+
+def lexicon_match_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rated posts each lexicon matches, per month of creation."""
+    from moodmill.operators.token_reports import lexicon_match_by_month as _by_month
+
+    inp = Inputs(spark, root)
+    rated = inp.rated().select("post_id", "ts", "Tweet")
+    tokens = tokenize(rated.select("post_id", F.col("Tweet").alias("text")), inp.stopwords)
+    return _by_month(rated, scoring.match_lexicons(tokens, inp.lexicon_lookup))
