@@ -97,18 +97,13 @@ def label_term_scores(tokens: DataFrame, consensus: DataFrame, min_posts: int =
 
     score = log2(((pos + 0.5) / (P + 1)) / ((neg + 0.5) / (N + 1)))"""
     lab = consensus.where(F.col("label").isin("positive", "negative")).select("post_id", "label")
-    totals = lab.agg(
-        F.count_if(F.col("label") == "positive").alias("p_total"),
-        F.count_if(F.col("label") == "negative").alias("n_total"),
-    ).withColumn("_k", F.lit(1))
+    p_total = lab.agg(F.count_if(F.col("label") == "positive")).scalar()
+    n_total = lab.agg(F.count_if(F.col("label") == "negative")).scalar()
     post_terms = tokens.select("post_id", "term").distinct().join(lab, "post_id")
     g = post_terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("label") == "positive").alias("pos"),
         F.count_if(F.col("label") == "negative").alias("neg"),
     ).where(F.col("n_posts") >= min_posts)
-    j = g.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
-    score = F.log2(
-        ((F.col("pos") + 0.5) / (F.col("p_total") + 1)) / ((F.col("neg") + 0.5) / (F.col("n_total") + 1))
-    )
-    return j.select("term", "pos", "neg", score.alias("score"))
+    score = F.log2(((F.col("pos") + 0.5) / (p_total + 1)) / ((F.col("neg") + 0.5) / (n_total + 1)))
+    return g.select("term", "pos", "neg", score.alias("score"))

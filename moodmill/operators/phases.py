@@ -26,10 +26,10 @@ def in_intervals(posts: DataFrame, intervals: DataFrame, keys: list) -> DataFram
     """Posts joined to every interval holding their ``ts``.
 
     ``intervals`` has ``keys`` plus ``start_ts`` and ``end_ts`` (null = open)."""
-    last = posts.agg(F.max("ts").alias("last_ts"))
-    spans = intervals.withColumn("_k", F.lit(1)).join(F.broadcast(last.withColumn("_k", F.lit(1))), "_k")
-    stop = F.coalesce(F.col("end_ts") - F.expr("interval 1 microsecond"), F.col("last_ts"))
-    hours = spans.where(stop >= F.col("start_ts")).select(
+    # Open intervals run to the last post: a scalar subquery over the posts.
+    last_ts = posts.agg(F.max("ts")).scalar()
+    stop = F.coalesce(F.col("end_ts") - F.expr("interval 1 microsecond"), last_ts)
+    hours = intervals.where(stop >= F.col("start_ts")).select(
         *keys,
         "start_ts",
         "end_ts",
@@ -57,7 +57,8 @@ def phase_sentiment_by_lexicon(rated: DataFrame, phases: DataFrame) -> DataFrame
     """Per phase label and lexicon, posts the lexicon alone rates each way.
 
     A post inside two phases with the same label counts once for it."""
-    from moodmill.operators.reports import lexicon_names, lexicon_scores_long
+    from moodmill.operators.lexicons import LEXICONS
+    from moodmill.operators.reports import lexicon_scores_long
 
     ph = phases.select("phase_id", "phase", "start_ts", "end_ts")
     m = in_intervals(rated.select("post_id", "ts"), ph, ["phase_id", "phase"])
@@ -65,10 +66,8 @@ def phase_sentiment_by_lexicon(rated: DataFrame, phases: DataFrame) -> DataFrame
     long = lexicon_scores_long(rated)
     j = members.join(long, "post_id")
     counts = j.groupBy("phase", "lexicon").agg(*sentiment_counts("score"))
-    # Every phase label with every lexicon: both lists are short and fixed.
-    grid = phases.select("phase").distinct().withColumn("_k", F.lit(1)).join(
-        F.broadcast(lexicon_names(rated.sparkSession).withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")
+    # Every phase label with every lexicon.
+    grid = phases.select("phase").distinct().withColumn("lexicon", F.explode(F.array(*[F.lit(n) for n in LEXICONS])))
     return zero_fill(grid, counts, ["phase", "lexicon"], ["positive", "negative", "neutral"])
 
 

@@ -33,11 +33,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
-def one_row_keyed(df: DataFrame) -> DataFrame:
-    """Tag a one-row aggregate with a constant key so it can be broadcast-joined."""
-    return F.broadcast(df.withColumn("_k", F.lit(1)))
-
-
 def rank_top(df: DataFrame, partition: list, order: list, k: int, name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each partition by ``order`` with their rank."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
@@ -262,12 +257,11 @@ def sentiment_spikes(hourly: DataFrame, min_total: int = 20, z_min: float = 2.0)
     h = hourly.where(F.col("total") >= min_total).withColumn(
         "neg_share", F.col("negative") / F.col("total")
     )
-    stats = one_row_keyed(h.agg(F.avg("neg_share").alias("m"), F.stddev_pop("neg_share").alias("s")))
-    j = h.withColumn("_k", F.lit(1)).join(stats, "_k")
-    j = j.where((F.col("s") > 0) & (F.col("neg_share") > F.col("m") + F.col("s") * z_min))
-    return j.select(
-        "hour", "total", "neg_share", ((F.col("neg_share") - F.col("m")) / F.col("s")).alias("z")
-    )
+    # Period mean and spread as scalar subqueries: each is one aggregate row.
+    m = h.agg(F.avg("neg_share")).scalar()
+    sd = h.agg(F.stddev_pop("neg_share")).scalar()
+    j = h.where((sd > 0) & (F.col("neg_share") > m + sd * z_min))
+    return j.select("hour", "total", "neg_share", ((F.col("neg_share") - m) / sd).alias("z"))
 
 
 def negative_windows(rated: DataFrame, width_seconds: int = 300, min_posts: int = 30, share: float = 0.5) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.numbers import SCORE_TYPE
+from moodmill.operators.lexicons import LEXICONS
 from moodmill.operators.reports import lexicon_names, rank_top, ratio, zero_fill
 
 
@@ -14,14 +15,13 @@ def lexicon_coverage(rated: DataFrame, tokens: DataFrame, matches: DataFrame) ->
 
     ``tokens`` and ``matches`` must be restricted to the rated posts."""
     spark = rated.sparkSession
-    n_tokens = tokens.agg(F.count(F.lit(1)).alias("tokens"))
-    n_posts = rated.agg(F.count(F.lit(1)).alias("posts"))
+    n_tokens = tokens.agg(F.count(F.lit(1))).scalar()
+    n_posts = rated.agg(F.count(F.lit(1))).scalar()
     per_lex = matches.groupBy("lexicon").agg(
         F.count(F.lit(1)).alias("matched_tokens"), F.count_distinct("post_id").alias("matched_posts")
     )
     out = zero_fill(F.broadcast(lexicon_names(spark)), per_lex, ["lexicon"], ["matched_tokens", "matched_posts"])
-    totals = n_tokens.withColumn("_k", F.lit(1)).join(n_posts.withColumn("_k", F.lit(1)), "_k")
-    out = out.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
+    out = out.withColumn("tokens", n_tokens).withColumn("posts", n_posts)
     return out.select(
         "lexicon",
         "tokens",
@@ -71,9 +71,8 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     spread over the shuffle partitions (and spills) rather than held in one
     place.  An exact count lies within any approximate bound."""
     counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
-    total = tokens.agg(F.count(F.lit(1)).alias("T")).withColumn("_k", F.lit(1))
-    j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return j.where(F.col("est_count") >= F.col("T") * support).select("term", "est_count")
+    total = tokens.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_count") >= total * support).select("term", "est_count")
 
 
 def lexicon_match_by_month(rated: DataFrame, matches: DataFrame) -> DataFrame:
@@ -85,9 +84,7 @@ def lexicon_match_by_month(rated: DataFrame, matches: DataFrame) -> DataFrame:
     per_month = months.groupBy("month").agg(F.count(F.lit(1)).alias("posts"))
     hit = matches.select("post_id", "lexicon").distinct().join(months, "post_id")
     counts = hit.groupBy("month", "lexicon").agg(F.count(F.lit(1)).alias("matched_posts"))
-    grid = per_month.withColumn("_k", F.lit(1)).join(
-        F.broadcast(lexicon_names(rated.sparkSession).withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")
+    grid = per_month.withColumn("lexicon", F.explode(F.array(*[F.lit(n) for n in LEXICONS])))
     out = grid.join(counts, ["month", "lexicon"], "left").select(
         "month", "lexicon", "posts", F.coalesce("matched_posts", F.lit(0)).cast("bigint").alias("matched_posts")
     )

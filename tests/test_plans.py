@@ -28,3 +28,14 @@ def test_token_scan_prunes_columns(spark, sf001):
     df.collect()
     plan = plan_text(df)
     assert "ReadSchema: struct<post_id:bigint,text:string>" in plan
+
+
+def test_no_cross_joins(spark, sf001):
+    from moodmill.plans import report_jobs
+
+    for job in (report_jobs.sentiment_spikes, report_jobs.sentiment_by_phase, report_jobs.lexicon_coverage,
+                report_jobs.approx_top_terms, report_jobs.phase_sentiment_by_lexicon):
+        df = job(spark, sf001)
+        df.collect()
+        plan = plan_text(df)
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
