@@ -5,13 +5,16 @@ job's folder, so a retried micro-batch rewrites only its own output and a
 restart continues from the checkpoint.
 
 * Windowed sentiment drops late rows: before each micro-batch the watermark
-  is the largest event time seen so far minus the delay (kept as one row per
-  micro-batch), rows older than it are counted as late and left out, and each
-  micro-batch appends its partial window counts.  A window is final once the
+  is the largest event time seen so far minus the delay, rows older than it
+  are counted as late and left out, and each micro-batch appends its partial
+  window counts.  The largest event time is written cumulatively per
+  micro-batch; the running job keeps the last value in memory and reads only
+  the latest committed one after a restart.  A window is final once the
   watermark passes its end.
-* Alerts count every post, however late: partial counts per 5-minute window
-  are appended, and a window raises an alert when its totals first reach the
-  thresholds.
+* Alerts count every post, however late: each micro-batch merges its counts
+  into a snapshot of per-window totals (one row per 5-minute window, so its
+  size follows the time span, not the number of batches), and a window raises
+  an alert when its totals first reach the thresholds.
 """
 
 from __future__ import annotations
@@ -32,11 +35,24 @@ from moodmill.streaming.rating import start_writer
 log = logging.getLogger("moodmill.stream")
 
 
-def _prior(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The latest epoch below ``batch_id`` with committed state, if any."""
     try:
-        return spark.read.parquet(path).where(F.col("epoch") < batch_id)
+        r = spark.read.parquet(path).where(F.col("epoch") < batch_id).agg(F.max("epoch")).first()
     except Exception:  # no earlier micro-batch has written yet
         return None
+    return r[0]
+
+
+class _StateCache:
+    """The state written by the previous micro-batch of this process."""
+
+    def __init__(self):
+        self.epoch = None
+        self.value = None
+
+    def get(self, batch_id: int):
+        return self.value if self.epoch is not None and self.epoch == batch_id - 1 else None
 
 
 def windowed_sentiment_stream(
@@ -58,13 +74,17 @@ def windowed_sentiment_stream(
 ) -> StreamingQuery:
     stream = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
     state_path = f"{out_path}/_watermark"
+    cache = _StateCache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prior = _prior(s, state_path, batch_id)
-            floor = prior.agg(F.max("max_ts")).first()[0] if prior is not None else None
+            floor = cache.get(batch_id)
+            if floor is None:
+                prev = _latest_before(s, state_path, batch_id)
+                if prev is not None:
+                    floor = s.read.parquet(f"{state_path}/epoch={prev}").first()["max_ts"]
             marks = batch_watermarks(rows, delay_seconds, width_seconds, floor)
             rated = rate_posts(kept_posts(rows, track_list), lexicons, stopwords, track_list)
             marked = mark_late(rated.select("post_id", "ts", "received_ts", "ratings"), marks, width_seconds)
@@ -77,7 +97,12 @@ def windowed_sentiment_stream(
             s.createDataFrame([(batch_id, late)], "epoch bigint, late bigint").write.mode("overwrite").parquet(
                 f"{out_path}/_late/epoch={batch_id}"
             )
-            rows.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{state_path}/epoch={batch_id}")
+            seen = rows.agg(F.max("ts")).first()[0]
+            cum = max([x for x in (floor, seen) if x is not None], default=None)
+            s.createDataFrame([(cum,)], "max_ts timestamp").write.mode("overwrite").parquet(
+                f"{state_path}/epoch={batch_id}"
+            )
+            cache.epoch, cache.value = batch_id, cum
             marked.unpersist()
         finally:
             rows.unpersist()
@@ -90,7 +115,7 @@ def read_windowed(
 ) -> DataFrame:
     """Window counts summed over micro-batches; with ``final_only`` only the
     windows whose end the watermark has passed."""
-    parts = spark.read.parquet(out_path)
+    parts = spark.read.parquet(out_path).select("window_start", "positive", "negative", "neutral")
     g = parts.groupBy("window_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("positive", "negative", "neutral")]
     )
@@ -121,7 +146,8 @@ def alert_stream(
     trigger_seconds: int = 10,
 ) -> StreamingQuery:
     stream = kept_posts(read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger), track_list)
-    parts_path = f"{out_path}/_parts"
+    totals_path = f"{out_path}/_totals"
+    cache = _StateCache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -129,34 +155,42 @@ def alert_stream(
         part = rated.groupBy(epoch_window_start("ts", window_seconds).alias("window_start")).agg(
             F.count(F.lit(1)).alias("posts"), F.count_if(F.col("ratings") < 0).alias("negative")
         )
-        part = part.persist(StorageLevel.MEMORY_AND_DISK)
-        part.write.mode("overwrite").parquet(f"{parts_path}/epoch={batch_id}")
-        # Totals of the windows this micro-batch touched, over all micro-batches so far.
-        upto = s.read.parquet(parts_path).where(F.col("epoch") <= batch_id)
-        touched = part.select("window_start")
-        totals = upto.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
-            F.sum("posts").alias("posts"), F.sum("negative").alias("negative")
+        before = cache.get(batch_id)
+        if before is None:
+            prev = _latest_before(s, totals_path, batch_id)
+            before = (
+                s.read.parquet(f"{totals_path}/epoch={prev}")
+                if prev is not None
+                else s.createDataFrame([], "window_start timestamp, posts bigint, negative bigint")
+            )
+        b = before.select("window_start", F.col("posts").alias("p0"), F.col("negative").alias("n0"))
+        merged = b.join(part, "window_start", "full_outer").select(
+            "window_start",
+            "p0",
+            "n0",
+            (F.coalesce("p0", F.lit(0)) + F.coalesce("posts", F.lit(0))).alias("posts"),
+            (F.coalesce("n0", F.lit(0)) + F.coalesce("negative", F.lit(0))).alias("negative"),
         )
-        before = upto.where(F.col("epoch") < batch_id).join(touched, "window_start", "left_semi").groupBy(
-            "window_start"
-        ).agg(F.sum("posts").alias("p0"), F.sum("negative").alias("n0"))
-        t = totals.join(before, "window_start", "left")
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         hit = (F.col("posts") >= min_posts) & (F.col("negative") / F.col("posts") >= share)
         was = F.coalesce((F.col("p0") >= min_posts) & (F.col("n0") / F.col("p0") >= share), F.lit(False))
-        alerts = t.where(hit & ~was).select(
+        alerts = merged.where(hit & ~was).select(
             "window_start", "posts", "negative", (F.col("negative") / F.col("posts")).alias("neg_share")
         )
         alerts.write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id}")
-        part.unpersist()
+        totals = merged.select("window_start", "posts", "negative")
+        totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={batch_id}")
+        merged.unpersist()
+        cache.epoch, cache.value = batch_id, s.read.parquet(f"{totals_path}/epoch={batch_id}")
 
     return start_writer(stream, process, checkpoint, trigger_seconds, available_now)
 
 
 def read_alert_windows(spark: SparkSession, out_path: str, min_posts: int = 30, share: float = 0.5) -> DataFrame:
     """Windows whose totals so far meet the alert thresholds."""
-    parts = spark.read.parquet(f"{out_path}/_parts")
-    g = parts.groupBy("window_start").agg(
-        F.sum("posts").cast("bigint").alias("posts"), F.sum("negative").cast("bigint").alias("negative")
+    latest = _latest_before(spark, f"{out_path}/_totals", 1 << 62)
+    g = spark.read.parquet(f"{out_path}/_totals/epoch={latest}").select(
+        "window_start", F.col("posts").cast("bigint").alias("posts"), F.col("negative").cast("bigint").alias("negative")
     )
     g = g.withColumn("neg_share", F.col("negative") / F.col("posts"))
     return g.where((F.col("posts") >= min_posts) & (F.col("neg_share") >= share))
