@@ -1,7 +1,8 @@
 """Models learned from human labels with Spark ML.
 
 Both models train on labelled posts whose ``post_id`` is not a multiple of 5
-and are judged on the rest.  Training runs distributed (Spark ML's
+and are judged on the rest; both read features computed from the post text
+through the lexicons.  Training runs distributed (Spark ML's
 optimisers aggregate gradients over partitions); scoring is a per-row
 transform.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler, IndexToString
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,56 +28,60 @@ def _label_indexer(train: DataFrame):
     return StringIndexer(inputCol="label", outputCol="y", handleInvalid="error").fit(train)
 
 
-def learn_vote_weights(rated: DataFrame, consensus: DataFrame) -> DataFrame:
-    """Learn to combine the four lexicon scores into a label.
-
-    Every feature is a function of the four scores alone: the scores, their
-    signs, the counts of positive and negative scores, and the two
-    hand-written votes, so the model can fall back on either rule and weigh
-    the lexicons beyond them.  Returns a predicted label for every held-out
-    labelled post."""
-    lab = consensus.where(F.col("label").isNotNull()).select("post_id", "label")
-    ex = rated.join(lab, "post_id")
-    feats = []
+def vote_features(df: DataFrame) -> tuple:
+    """Feature columns computed from the four lexicon scores alone: the scores,
+    their signs, the counts of positive and negative scores, and the two
+    hand-written votes.  Returns ``(df with features, column names)``."""
     scores = [F.col(f"{n}_score") for n in LEXICONS]
+    feats = []
     for n in LEXICONS:
-        ex = ex.withColumn(f"{n}_x", F.col(f"{n}_score").cast("double")).withColumn(
-            f"{n}_s", F.signum(F.col(f"{n}_score")).cast("double")
+        df = df.withColumn(f"_{n}_x", F.col(f"{n}_score").cast("double")).withColumn(
+            f"_{n}_s", F.signum(F.col(f"{n}_score")).cast("double")
         )
-        feats += [f"{n}_x", f"{n}_s"]
-    ex = (
-        ex.withColumn("_npos", sum(F.when(s > 0, 1.0).otherwise(0.0) for s in scores))
+        feats += [f"_{n}_x", f"_{n}_s"]
+    df = (
+        df.withColumn("_npos", sum(F.when(s > 0, 1.0).otherwise(0.0) for s in scores))
         .withColumn("_nneg", sum(F.when(s < 0, 1.0).otherwise(0.0) for s in scores))
         .withColumn("_majority", majority_vote(scores))
         .withColumn("_anchored", anchored_vote(scores, F.col(f"{ANCHOR}_score")))
     )
-    feats += ["_npos", "_nneg", "_majority", "_anchored"]
-    train = ex.where(~holdout())
-    test = ex.where(holdout())
+    return df, feats + ["_npos", "_nneg", "_majority", "_anchored"]
+
+
+def _fit_label_model(train: DataFrame, feats: list, reg: float = 0.001):
     indexer = _label_indexer(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=200, regParam=0.001, family="multinomial")
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=200, regParam=reg, family="multinomial")
     model = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), lr]).fit(indexer.transform(train))
+    return indexer, model
+
+
+def learn_vote_weights(rated: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Learn to combine the four lexicon scores into a label.
+
+    The features (:func:`vote_features`) let the model fall back on either
+    hand-written rule and weigh the lexicons beyond them.  Returns a
+    predicted label for every held-out labelled rated post."""
+    lab = consensus.where(F.col("label").isNotNull()).select("post_id", "label")
+    ex, feats = vote_features(rated.join(lab, "post_id"))
+    indexer, model = _fit_label_model(ex.where(~holdout()), feats)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return to_label.transform(model.transform(test)).select("post_id", "predicted")
+    return to_label.transform(model.transform(ex.where(holdout()))).select("post_id", "predicted")
 
 
-def train_post_classifier(labelled_posts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Train a bag-of-words classifier on labelled post texts and rate ``targets``.
+def train_post_classifier(labelled: DataFrame, targets: DataFrame) -> DataFrame:
+    """Train a classifier on labelled posts and rate ``targets`` with it.
 
-    ``labelled_posts`` has ``post_id, text, label``; ``targets`` has
-    ``post_id, text``.  Text is lower-cased and split into letter/digit runs,
-    hashed into term frequencies and IDF-weighted; a multinomial logistic
-    regression gives each target a label and that label's probability."""
-    train = labelled_posts.where(~holdout())
-    indexer = _label_indexer(train)
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(train))
-    scored = model.transform(targets)
-    scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels).transform(scored)
+    Both inputs carry the per-lexicon scores of each post's text
+    (``<lexicon>_score``); ``labelled`` also has ``label``.  The features are
+    those dictionary scores of the text and their vote summaries
+    (:func:`vote_features`); on these labels a bag of hashed words overfits
+    and does worse.  Returns each target's label and that label's
+    probability."""
+    ex, feats = vote_features(labelled)
+    indexer, model = _fit_label_model(ex.where(~holdout()), feats)
+    tx, _ = vote_features(targets)
+    scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels).transform(
+        model.transform(tx)
+    )
     prob = F.array_max(vector_to_array("probability"))
     return scored.select("post_id", "predicted", prob.alias("probability"))

@@ -41,12 +41,16 @@ def learn_vote_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_post_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train on every labelled post with text (any language) and rate the kept posts."""
+    from moodmill.operators.scoring import match_lexicons, score_posts
+
     inp = Inputs(spark, root)
     consensus = lb.label_consensus(inp.table("post_labels")).where(F.col("label").isNotNull())
     posts = dedupe_posts(inp.posts.where(F.col("text").isNotNull()).select("post_id", "text"))
     labelled = posts.join(consensus.select("post_id", "label"), "post_id")
-    targets = inp.rated().select("post_id", F.col("Tweet").alias("text"))
-    return ml.train_post_classifier(labelled, targets)
+    tokens = tokenize(labelled.select("post_id", "text"), inp.stopwords)
+    labelled = score_posts(labelled, match_lexicons(tokens, inp.lexicon_lookup))
+    return ml.train_post_classifier(labelled, inp.rated())
 
 
 # Reference SQL (DuckDB dialect) for the label jobs; tests compare the jobs with it.
