@@ -9,7 +9,6 @@ rewriting an uncommitted version after a crash is safe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def committed_versions(spark: SparkSession, path: str) -> list:

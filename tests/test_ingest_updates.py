@@ -3,7 +3,6 @@ only what changed."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from moodmill.operators.lexicon_updates import (

@@ -1,6 +1,5 @@
 """Phase, session, token and sketch reports agree with plain-Python versions."""
 
-import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -10,7 +9,7 @@ from tests import brute
 from tests.helpers import line_files, rows
 from tests.test_reports import ROOTS, distinct_posts, naive, rated_of, sign3, utc
 
-from moodmill.plans import discovery_jobs, rating_jobs, report_jobs
+from moodmill.plans import discovery_jobs, report_jobs
 
 
 @pytest.fixture(scope="module", params=ROOTS)

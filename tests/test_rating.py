@@ -1,7 +1,6 @@
 """The rating jobs agree with the plain-Python statement of the rules."""
 
 import pytest
-from decimal import Decimal
 
 from tests import brute
 from tests.helpers import line_files, rows, track_rows

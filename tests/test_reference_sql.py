@@ -1,6 +1,5 @@
 """Jobs agree with the reference SQL, run by DuckDB over the same tables."""
 
-import math
 import os
 
 import duckdb
