@@ -13,28 +13,38 @@ from pyspark.sql import functions as F
 CHECKPOINT_EVERY = 3
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node label of its component.
 
     ``nodes`` has ``id, label`` (label: any orderable value, for example the
     smallest post id the node stands for); ``edges`` has ``src, dst``.
-    Labels spread along edges until no label changes."""
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint()
-    labels = nodes.select("id", "label").checkpoint()
-    for i in range(max_rounds):
-        sent = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("incoming")
-        )
-        new = labels.join(sent.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("incoming", "label")).alias("label"), F.col("label").alias("old")
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.persist()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels
+
+    Two steps alternate until the edges stop changing: every node links its
+    larger neighbours, then its smaller ones, to the smallest of them.  Paths
+    shorten by a factor each time, so the rounds grow with the logarithm of
+    the longest path, and no step gathers a node's neighbours in one place."""
+    links = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    )
+    links, before = links.distinct().checkpoint(), None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        larger = both.where("v > u").join(least, "u").where("v <> m")
+        links = larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = smaller.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+    member = nodes.select("id", "label").join(links.withColumnRenamed("u", "id"), "id", "left")
+    member = member.select("id", "label", F.coalesce("v", "id").alias("root"))
+    return member.join(member.groupBy("root").agg(F.min("label").alias("least")), "root").select(
+        "id", F.col("least").alias("label")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
 def propagate_scores(
