@@ -25,7 +25,7 @@ from moodmill.llm.texts import Cache, spaced_pieces
 
 # The published split pattern of these vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 200_000
 
 
 class BytePairs:

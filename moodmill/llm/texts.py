@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CACHED = 400_000
+CACHED = 250_000
 _space_run = re.compile(r"\s ").search
 
 
