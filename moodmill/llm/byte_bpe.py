@@ -25,7 +25,8 @@ from moodmill.llm.texts import Cache, spaced_pieces
 
 # The published split pattern of these vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_PAIRS = 200_000
+MAX_PAIRS = 400_000
+ROWS = 500  # ids sent back at a time, to bound memory
 
 
 class BytePairs:
@@ -35,9 +36,10 @@ class BytePairs:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.rank = {base64.b64decode(word): int(rank) for word, rank in lines}
         self.word = {rank: word for word, rank in self.rank.items()}
+        self.sizes = {rank: len(word) for rank, word in self.word.items()}
         self.matches = ahocorasick.Automaton()
         for word, rank in self.rank.items():
-            self.matches.add_word(word.decode("latin-1"), (rank, len(word)))
+            self.matches.add_word(word.decode("latin-1"), rank)
         self.matches.make_automaton()
         self.shorter = lru_cache(maxsize=None)(self.shorter)
         self.halves = lru_cache(maxsize=None)(self.halves)
@@ -76,23 +78,23 @@ class BytePairs:
         """Token ids of one match of the split pattern."""
         if piece in self.rank:
             return [self.rank[piece]]
-        longest = {end - size + 1: token for end, (token, size) in self.matches.iter(piece.decode("latin-1"))}
-        usable, tokens, at = bytearray(b"\1" * (len(piece) + 1)), [], 0
+        sizes, fits, shorter, longest = self.sizes, self.fits, self.shorter, {}
+        for end, token in self.matches.iter(piece.decode("latin-1")):
+            longest[end + 1 - sizes[token]] = token
+        usable, tokens, at, whole = bytearray(b"\1" * (len(piece) + 1)), [], 0, len(piece)
         token = longest.get(0)
-        while at < len(piece):
+        while at < whole:
             while token is not None:
-                end = at + len(self.word[token])
-                if usable[end] and (not tokens or self.fits(tokens[-1], token)):
+                end = at + sizes[token]
+                if usable[end] and (not tokens or fits(tokens[-1], token)):
+                    tokens.append(token)
+                    at, token = end, longest.get(end)
                     break
-                token = self.shorter(token)
-            if token is None:
+                token = shorter(token)
+            else:
                 usable[at] = 0
                 token = tokens.pop()
-                at -= len(self.word[token])
-            else:
-                tokens.append(token)
-                at = end
-                token = longest.get(at)
+                at -= sizes[token]
         return tokens
 
 
@@ -123,22 +125,20 @@ def encoder(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = _process_encoder(ranks.value, PATTERN)
         for texts in batches:
-            yield pd.Series([ids(text or "") for text in texts], dtype=object)
+            for at in range(0, len(texts), ROWS):
+                yield pd.Series([ids(text or "") for text in texts[at : at + ROWS]], dtype=object)
 
     return F.pandas_udf(encode, "array<int>")
 
 
-def decoder(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
-    """Column function: the bytes that an array of token ids stands for.
-
-    Null ids give no bytes; an id outside the vocabulary is an error."""
+def decoder(rank_file: str) -> Callable[[Column], Column]:
+    """Column function: the bytes that an array of token ids stands for, by
+    SQL functions alone.  Null ids give no bytes, like ids that the vocabulary
+    does not have."""
     with open(rank_file, "rb") as file:
-        lines = (line.split() for line in file.read().splitlines() if line)
-        words = spark.sparkContext.broadcast({int(rank): base64.b64decode(word) for word, rank in lines})
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        word = words.value.__getitem__
-        for rows in batches:
-            yield pd.Series([b"" if ids is None else b"".join(map(word, ids.tolist())) for ids in rows], dtype=object)
-
-    return F.pandas_udf(decode, "binary")
+        word = {int(rank): base64.b64decode(word) for word, rank in map(bytes.split, file)}
+    # One literal that the planner splits once; a list of columns would take seconds.
+    table = F.split(F.lit(" ".join(word.get(rank, b"").hex() for rank in range(max(word) + 1))), " ")
+    return lambda ids: F.coalesce(
+        F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")), F.lit(b"")
+    )

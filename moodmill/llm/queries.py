@@ -33,13 +33,13 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encode, decode = byte_bpe.encoder(spark, ranks), byte_bpe.decoder(spark, ranks)
+    encode, decode = byte_bpe.encoder(spark, ranks), byte_bpe.decoder(ranks)
     encoded = read(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 
 
@@ -72,9 +72,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes left of every document without passages that occur elsewhere."""
-    spans = repeats.repeated_spans(read(spark, root, "documents"))
-    cut = repeats.remover()("row.text", "spans").alias("r")
-    cut = spans.select("row.doc_id", F.octet_length("row.text").alias("n"), cut)
+    spans = repeats.repeated_spans(read(spark, root, "documents").select("doc_id", "text"))
+    cut = spans.select("doc_id", F.octet_length("text").alias("n"), repeats.remover()("text", "spans").alias("r"))
     return cut.select(
         "doc_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("n_bytes"),

@@ -189,7 +189,8 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(found) >= RUN_SUFFIXES:
             yield coded()
             found, run = [], run + 1
-    yield coded()
+    if found:
+        yield coded()
 
 
 def _signed(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
@@ -197,14 +198,15 @@ def _signed(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as a struct ``row``, with ``spans``: the starts of
-    repeated strings as pairs of first and last (null: none).
+    """``doc_id, text, spans`` of every row: the starts of repeated strings as
+    pairs of first and last (null or empty: none).  Other columns are in the
+    struct ``rest``.
 
-    Needs ``doc_id`` and ``text``; other columns are carried along.  Matches
-    never cross texts; the same row twice repeats itself.  Rows are told apart
-    by id and text; null ids and texts are fine."""
-    key = F.xxhash64("doc_id", "text").alias("key")
-    keyed = docs.select("doc_id", "text", key)
+    Matches never cross texts; the same row twice repeats itself.  Rows are
+    told apart by id and text; null ids and texts are fine."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [F.struct(*others).alias("rest")] if others else []
+    keyed = docs.select("doc_id", "text", *rest, F.xxhash64("doc_id", "text").alias("key"))
 
     def choose(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -223,16 +225,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = stretches.groupBy("key").agg(
         F.collect_list("stretch").alias("stretches"), F.collect_list("n").alias("times")
     )
-    texts = keyed.join(wanted, "key").select("text", "stretches", "times")
+    # All columns go along, so that the last join can use the same shuffle of the texts.
+    texts = keyed.join(wanted, "key").drop("rest", "key")
     columns = "prefix long, stretch long, n long, before binary, suffix binary, shared int, run long, turn int"
     runs = texts.mapInPandas(_runs, columns).withColumn("part", F.pmod("prefix", F.lit(parts)))
     spans = runs.groupBy("part").applyInPandas(_merged, "stretch long, spans array<int>").where("size(spans) > 0")
 
     found = marks.join(spans, "stretch").select("doc_id", "key", F.transform("spans", lambda s: s + F.col("at")).alias("spans"))
-    found = found.groupBy("doc_id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), key)
-    same = rows["id"].eqNullSafe(found["doc_id"]) & (rows["key"] == found["key"])
-    return rows.join(found, same, "left").select("row", "spans")
+    found = found.groupBy("key").agg(F.collect_list(F.struct("doc_id", "spans")).alias("found"))
+    own = F.filter("found", lambda f: f["doc_id"].eqNullSafe(F.col("doc_id")))
+    spans = F.flatten(F.transform(own, lambda f: f["spans"])).alias("spans")
+    return keyed.join(found, "key", "left").select("doc_id", "text", *(["rest"] if others else []), spans)
 
 
 def cut(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int]:
@@ -270,7 +273,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows = zip(texts, spans, strict=True)
             yield pd.Series([t if s is None else cut(t, s)[0].decode(errors="ignore") for t, s in rows], dtype=object)
 
-    text = F.pandas_udf(shorten, "string")("row.text", "spans")
-    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    rows = repeated_spans(docs).select("row", text.alias("text"))
-    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    text = F.pandas_udf(shorten, "string")("text", "spans")
+    rows = repeated_spans(docs).withColumn("text", text)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return rows.select(*((new[c] if c in new else F.col("rest")[c]).alias(c) for c in docs.columns))
