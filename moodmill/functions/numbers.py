@@ -12,8 +12,9 @@ SCORE_TYPE = "decimal(18,6)"
 
 def parse_decimal(c: Column) -> Column:
     """Parse a finite decimal (blanks around it and exponent form allowed),
-    rounded half up to six places; null when the text is not a finite number."""
-    return F.round(F.trim(c).try_cast("decimal(38,18)"), 6).cast(SCORE_TYPE)
+    rounded half up to six places; null when the text is not a finite number
+    or does not fit."""
+    return F.round(F.trim(c).try_cast("decimal(38,18)"), 6).try_cast(SCORE_TYPE)
 
 
 def sign_class(c: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Token prefixes that mark links, mentions and hashtags; such tokens never score.
 NOISE_PREFIXES = ("t.", "http", "@", "#")
 
-# A word is a maximal run of Unicode letters and digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word is a maximal run of Unicode letters and decimal digits.
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def lower_text(c: Column | str) -> Column:

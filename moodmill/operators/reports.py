@@ -107,7 +107,8 @@ def sentiment_share(results: DataFrame) -> DataFrame:
         ).alias("r"),
         (F.col("positive") + F.col("negative") + F.col("neutral")).alias("total"),
     )
-    pct = F.round((F.col("r.n") * 100).cast("decimal(38,0)") / F.col("total"), 1).cast("double")
+    # Half up to one decimal, in whole numbers: rounding a quotient would round twice.
+    pct = F.expr("(r.n * 2000 + total) div nullif(2 * total, 0)") / 10
     return long.select(
         F.col("r.sentiment").alias("sentiment"),
         F.col("r.n").alias("n"),
@@ -312,7 +313,7 @@ def trending_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
 def top_mentions(posts: DataFrame, k: int = 50) -> DataFrame:
     p = pieces(posts.where(F.col("text").isNotNull()))
     p = p.where(F.col("piece").startswith("@") & (F.length("piece") > 1))
-    handle = F.regexp_replace("piece", ":$", "")
+    handle = F.when(F.col("piece").endswith(":"), F.left("piece", F.length("piece") - 1)).otherwise(F.col("piece"))
     m = p.select("post_id", handle.alias("handle")).distinct()
     g = m.groupBy("handle").agg(F.count(F.lit(1)).alias("posts"))
     return rank_top(g, [], [F.desc("posts"), F.asc("handle")], k).select("rank", "handle", "posts")
@@ -378,9 +379,12 @@ def repeated_texts(posts: DataFrame, k: int = 50, min_posts: int = 2) -> DataFra
 
 
 def distinct_authors_by_hour(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct posts and HyperLogLog++ distinct authors per UTC hour."""
-    return rows.groupBy(utc_hour("ts").alias("hour")).agg(
-        F.count_distinct("post_id").alias("posts"),
+    """Exact distinct posts and HyperLogLog++ distinct authors per UTC hour.
+
+    Copies of a post are identical and go first, so each hour needs one sketch."""
+    posts = rows.select("post_id", "ts", "author_id").distinct().where("post_id is not null")
+    return posts.groupBy(utc_hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_est"),
     )
 

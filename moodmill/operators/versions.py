@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.sources.tables import read_if_stored
+
 
 def committed_versions(spark: SparkSession, path: str) -> list:
-    try:
-        rows = spark.read.parquet(f"{path}/_commits").select("version").distinct().collect()
-    except Exception:  # nothing committed yet
-        return []
-    return sorted(r.version for r in rows)
+    commits = read_if_stored(spark, f"{path}/_commits")
+    return [] if commits is None else sorted(r.version for r in commits.select("version").distinct().collect())
 
 
 def latest_version(spark: SparkSession, path: str):

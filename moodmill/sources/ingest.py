@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodmill.operators import versions as vt
-from moodmill.sources.tables import POSTS_SCHEMA
+from moodmill.sources.tables import POSTS_SCHEMA, read_if_stored
 
 log = logging.getLogger("moodmill.ingest")
 
@@ -56,11 +56,8 @@ def landed_files(spark: SparkSession, landing: str, glob: str = "*.parquet") ->
 
 
 def committed_files(spark: SparkSession, table: str) -> set:
-    try:
-        rows = spark.read.parquet(f"{table}/_commits").select(F.explode("files").alias("f")).collect()
-    except Exception:  # no run committed yet
-        return set()
-    return {r.f for r in rows}
+    commits = read_if_stored(spark, f"{table}/_commits")
+    return set() if commits is None else {r.f for r in commits.select(F.explode("files").alias("f")).collect()}
 
 
 def latest_delivery(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.time import epoch_window_start
 from moodmill.operators.scoring import kept_posts, rate_posts
 from moodmill.operators.watermarks import batch_watermarks, mark_late, window_sentiment
-from moodmill.sources.tables import read_posts
+from moodmill.sources.tables import read_if_stored, read_posts
+from moodmill.streaming.dedupe import dedupe_stream
 from moodmill.streaming.rating import start_writer
 
 log = logging.getLogger("moodmill.stream")
@@ -37,11 +38,8 @@ log = logging.getLogger("moodmill.stream")
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """The latest epoch below ``batch_id`` with committed state, if any."""
-    try:
-        r = spark.read.parquet(path).where(F.col("epoch") < batch_id).agg(F.max("epoch")).first()
-    except Exception:  # no earlier micro-batch has written yet
-        return None
-    return r[0]
+    stored = read_if_stored(spark, path)
+    return None if stored is None else stored.where(F.col("epoch") < batch_id).agg(F.max("epoch")).first()[0]
 
 
 class _StateCache:
@@ -72,7 +70,9 @@ def windowed_sentiment_stream(
     max_files_per_trigger: int | None = None,
     trigger_seconds: int = 10,
 ) -> StreamingQuery:
-    stream = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    # One copy of each post, also when a later file holds the other.
+    posts = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = dedupe_stream(posts)
     state_path = f"{out_path}/_watermark"
     cache = _StateCache()
 
@@ -145,7 +145,8 @@ def alert_stream(
     max_files_per_trigger: int | None = None,
     trigger_seconds: int = 10,
 ) -> StreamingQuery:
-    stream = kept_posts(read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger), track_list)
+    posts = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    stream = dedupe_stream(kept_posts(posts, track_list))
     totals_path = f"{out_path}/_totals"
     cache = _StateCache()
 
