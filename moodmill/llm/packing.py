@@ -25,42 +25,45 @@ from tokenizers import Tokenizer
 from moodmill.llm.texts import Cache
 
 CAPACITY = 4096
+PIECES = 400_000  # distinct matches of the pattern that a process remembers
 
 
 class WordEncoder:
-    """Packed token ids by word, for a lower-casing tokenizer that drops white
-    space: each match of its pattern goes to the BPE model alone, once per
-    process.  A word holding a special token's string goes to the tokenizer."""
+    """Packed token ids of a text, for a lower-casing tokenizer that drops
+    white space: each match of its pattern goes to the BPE model alone, once
+    per process.  A text with a special token's string goes to the tokenizer."""
 
     def __init__(self, definition: str):
         tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
-        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        self.tokenize, self.merge = tokenizer.encode, tokenizer.model.tokenize
         self.specials = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"]) or "$^")
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         # Byte-level alphabet: visible Latin-1 characters stand for themselves, the other bytes follow from 256.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in visible]
         self.letters = {byte: 256 + i for i, byte in enumerate(others)}
-        self.pieces = Cache(self.piece)
+        self.pieces, self.words = Cache(self.piece, PIECES), Cache(self.word)
 
     def piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.merge(letters)], "<u4").tobytes()
+        return b"".join([token.id.to_bytes(4, "little") for token in self.merge(letters)])
 
     def word(self, word: str) -> bytes:
-        if self.specials.search(word):
-            return np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         word = unicodedata.normalize("NFC", word)
         # One character at a time where the lower case depends on the neighbours.
         lower = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
         return b"".join(map(self.pieces.__getitem__, self.split.findall(lower)))
 
+    def encode(self, text: str) -> bytes:
+        if self.specials.search(text):
+            return np.array(self.tokenize(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
 
 @lru_cache(maxsize=1)
 def _process_encoder(definition: str, end: int) -> Callable[[str], bytes]:
-    known = Cache(WordEncoder(definition).word)
-    last = np.array([end], "<u4").tobytes()
-    return lambda text: b"".join(map(known.__getitem__, text.split(" "))) + last
+    encode, last = WordEncoder(definition).encode, end.to_bytes(4, "little")
+    return lambda text: encode(text) + last
 
 
 def cut_pieces(spark: SparkSession, tokenizer_file: str, end: int, capacity: int = CAPACITY) -> Callable[[Column], Column]:
