@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.graph import connected_components
 from moodmill.plans import ingest_jobs, stream_jobs
+from moodmill.plans.inputs import Inputs
+from moodmill.streaming import windows
 
 JOBS = [
     ingest_jobs.ingest_posts,
@@ -43,3 +45,17 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(1002).select("id", (F.col("id") + 5).alias("label"))
     counts = connected_components(nodes, chain).groupBy("label").count()
     assert {tuple(r) for r in counts.collect()} == {(5, 1001), (1006, 1)}
+
+
+def test_copy_in_a_later_file_counts_once(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    inputs, posts = Inputs(spark, root), spark.read.parquet(f"{root}/posts.parquet")
+    for _ in range(2):  # the same posts land twice
+        posts.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    stream = windows.alert_stream(
+        spark, f"{tmp_path}/landing", inputs.lexicon_lookup, inputs.stopwords, inputs.tracks,
+        f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True, max_files_per_trigger=1,
+    )
+    stream.awaitTermination()
+    stored = windows.read_alert_windows(spark, f"{tmp_path}/out", min_posts=1, share=0.0)
+    assert stored.agg(F.sum("posts")).first()[0] == inputs.rated().count()
