@@ -1,11 +1,17 @@
-"""Command line: run the batch rating job, the live stream, or an ingest.
+"""Command line: build lexicons, rate posts in batch or live, report, ingest.
 
-    python -m moodmill rate   --data DIR --out DIR [--rule anchored|majority]
-    python -m moodmill stream --data DIR --landing DIR --out DIR [--trigger 10]
-    python -m moodmill ingest --landing DIR --table DIR [--glob '*.parquet']
+    python -m moodmill lexicons --data DIR --out DIR [--strict]
+    python -m moodmill rate     --data DIR --out DIR [--rule anchored|majority]
+    python -m moodmill stream   --data DIR --landing DIR --out DIR [--trigger 10]
+    python -m moodmill report   --results DIR
+    python -m moodmill ingest   --landing DIR --table DIR [--glob '*.parquet']
 
 ``--data`` is a folder holding the lexicon, stopword and track tables (and
-``posts`` for ``rate``).  Streams and checkpoints need the cluster's shared
+``posts`` for ``rate``).  Raw text files can stand in for the lexicon and
+stopword tables: ``--emotion``, ``--hashtag``, ``--polarity``, ``--affect`` and
+``--stopwords`` take their paths.  ``lexicons`` writes the lexicon table and the
+lines it set aside; with ``--strict`` it stops if there are any.  ``report``
+prints the shares of the results that ``stream`` has stored so far.  Streams and checkpoints need the cluster's shared
 ``spark.checkpoint.dir``.
 """
 
@@ -14,18 +20,28 @@ from __future__ import annotations
 import argparse
 import logging
 
+from moodmill.operators.lexicons import FILE_TABLES
 from moodmill.session import build_session
 
+TEXT_FILES = FILE_TABLES | {"stopwords": "stopword_lines"}
+
 
 def main(argv=None) -> int:
     ap = argparse.ArgumentParser(prog="moodmill")
     sub = ap.add_subparsers(dest="cmd", required=True)
-    r = sub.add_parser("rate", help="rate a posts table and write the rated table")
-    r.add_argument("--data", required=True)
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--data", required=True)
+    for name in TEXT_FILES:
+        files.add_argument(f"--{name}", help=f"raw text file to read in place of the {TEXT_FILES[name]} table")
+    x = sub.add_parser("lexicons", parents=[files], help="write the lexicon table and the lines set aside")
+    x.add_argument("--out", required=True)
+    x.add_argument("--strict", action="store_true", help="stop if a line cannot be used")
+    p = sub.add_parser("report", help="print the shares of the results a stream has stored")
+    p.add_argument("--results", required=True)
+    r = sub.add_parser("rate", parents=[files], help="rate a posts table and write the rated table")
     r.add_argument("--out", required=True)
     r.add_argument("--rule", default="anchored", choices=["anchored", "majority"])
-    s = sub.add_parser("stream", help="rate landing post files in 10-second micro-batches until stopped")
-    s.add_argument("--data", required=True)
+    s = sub.add_parser("stream", parents=[files], help="rate landing post files in 10-second micro-batches until stopped")
     s.add_argument("--landing", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--trigger", type=int, default=10)
@@ -40,16 +56,31 @@ def main(argv=None) -> int:
 
     from moodmill.plans.inputs import Inputs
 
-    if args.cmd == "rate":
+    if "data" in args:
+        given = {table: getattr(args, name) for name, table in TEXT_FILES.items()}
+        inp = Inputs(spark, args.data, {table: path for table, path in given.items() if path})
+    if args.cmd == "lexicons":
+        from moodmill.operators.lexicons import lexicon_line_audit
+
+        unusable = lexicon_line_audit(inp.lexicon_files)
+        if args.strict and (line := unusable.first()):
+            raise SystemExit(f"{line.file}, line {line.line_no}: {line.reason}: {line.line!r}")
+        unusable.write.mode("overwrite").parquet(f"{args.out}/set_aside")
+        inp.lexicons.write.mode("overwrite").parquet(f"{args.out}/lexicons")
+    elif args.cmd == "report":
+        from moodmill.operators.reports import sentiment_share
+        from moodmill.streaming.rating import read_results
+
+        sentiment_share(read_results(spark, f"{args.results}/results")).show()
+    elif args.cmd == "rate":
         from moodmill.operators.scoring import RATED_COLUMNS
 
-        rated = Inputs(spark, args.data).rated(args.rule).select(*RATED_COLUMNS)
+        rated = inp.rated(args.rule).select(*RATED_COLUMNS)
         rated.write.mode("overwrite").parquet(args.out)
     elif args.cmd == "stream":
         from moodmill.session import checkpoint_root
         from moodmill.streaming.rating import rate_stream
 
-        inp = Inputs(spark, args.data)
         q = rate_stream(
             spark, args.landing, inp.lexicon_lookup, inp.stopwords, inp.tracks,
             f"{args.out}/results", f"{checkpoint_root(spark)}/moodmill/stream-checkpoint",

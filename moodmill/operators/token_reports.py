@@ -63,16 +63,20 @@ def term_contributions(intensity: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def heavy_hitters(tokens: DataFrame, support: float = 0.001) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, support: float = 0.001, buckets: int = 1 << 20) -> DataFrame:
     """Tokens holding at least ``support`` of all token rows, with their counts.
 
-    Counts are exact: partial counts are combined map-side before the shuffle,
-    so a hot token costs one row per map task, and the distinct-term state is
-    spread over the shuffle partitions (and spills) rather than held in one
-    place.  An exact count lies within any approximate bound."""
-    counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
-    total = tokens.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_count") >= total * support).select("term", "est_count")
+    Memory is bounded whatever the vocabulary: tokens are first counted by a
+    fixed number of hash buckets.  A frequent token makes its bucket frequent,
+    and at most ``1 / support`` buckets can be, so only the tokens of those are
+    counted one by one.  The counts given are exact."""
+    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("bucket")
+    sizes = tokens.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
+    least = sizes.agg(F.sum("n")).scalar() * support
+    frequent = sizes.where(F.col("n") >= least).select("bucket")
+    candidates = tokens.select("term", bucket).join(F.broadcast(frequent), "bucket", "left_semi")
+    counts = candidates.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    return counts.where(F.col("est_count") >= least)
 
 
 def lexicon_match_by_month(rated: DataFrame, matches: DataFrame) -> DataFrame:

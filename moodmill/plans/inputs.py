@@ -10,6 +10,7 @@ from moodmill.operators.lexicons import FILE_TABLES, build_lexicon_table
 from moodmill.operators.scoring import lexicon_side, rate_posts
 from moodmill.operators.tokens import read_stopwords
 from moodmill.operators.tracks import active_tracks
+from moodmill.sources.lines import read_line_file
 from moodmill.sources.tables import read_table
 
 
@@ -17,13 +18,17 @@ class Inputs:
     """The tables of one data set folder and what every job derives from them.
 
     Lexicons, stopwords and tracks are built once and reused by every step of
-    a job, as the job builds them before it rates anything."""
+    a job, as the job builds them before it rates anything.  ``text_files``
+    maps the names of line tables to raw text files that take their place."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, text_files: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.text_files = text_files or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.text_files:
+            return read_line_file(self.spark, self.text_files[name])
         return read_table(self.spark, self.root, name)
 
     @cached_property

@@ -9,7 +9,7 @@ from moodmill.operators.tokens import read_stopwords as _read_stopwords
 from moodmill.plans.inputs import Inputs
 
 # Substring looked up by the term search when the caller gives none.
-DEFAULT_TERM_SEARCH = "angry"
+DEFAULT_TERM_SEARCH = "end"
 
 
 def build_lexicon_table(spark: SparkSession, root: str) -> DataFrame:

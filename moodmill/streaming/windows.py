@@ -1,25 +1,22 @@
 """Event-time windows on the stream: sentiment counts and negative alerts.
 
-Both keep their running state as small per-micro-batch tables under the
-job's folder, so a retried micro-batch rewrites only its own output and a
-restart continues from the checkpoint.
-
-* Windowed sentiment drops late rows: before each micro-batch the watermark
-  is the largest event time seen so far minus the delay, rows older than it
-  are counted as late and left out, and each micro-batch appends its partial
-  window counts.  The largest event time is written cumulatively per
-  micro-batch; the running job keeps the last value in memory and reads only
-  the latest committed one after a restart.  A window is final once the
-  watermark passes its end.
-* Alerts count every post, however late: each micro-batch merges its counts
-  into a snapshot of per-window totals (one row per 5-minute window, so its
-  size follows the time span, not the number of batches), and a window raises
-  an alert when its totals first reach the thresholds.
+Both keep their running state as a small table under the job's folder.  Two
+folders take turns, so a retried micro-batch still finds the state of the one
+before, and old state does not pile up.
+
+* Windowed sentiment drops late rows: the watermark is the largest event time
+  of earlier arrival batches minus the delay, and rows older than it are counted
+  as late and left out.  The state holds the windows still open.  A window is
+  written once, when the watermark passes its end.
+* Alerts count every post, however late.  The state holds each window's totals
+  (one row per 5-minute window, so its size follows the time span, not the number
+  of batches), and a window raises an alert when they first reach the thresholds.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,28 +26,31 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.time import epoch_window_start
 from moodmill.operators.scoring import kept_posts, rate_posts
 from moodmill.operators.watermarks import batch_watermarks, mark_late, window_sentiment
-from moodmill.sources.tables import read_if_stored, read_posts
+from moodmill.sources.tables import read_posts
 from moodmill.streaming.dedupe import dedupe_stream
 from moodmill.streaming.rating import start_writer
 
 log = logging.getLogger("moodmill.stream")
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The latest epoch below ``batch_id`` with committed state, if any."""
-    stored = read_if_stored(spark, path)
-    return None if stored is None else stored.where(F.col("epoch") < batch_id).agg(F.max("epoch")).first()[0]
+OPEN_WINDOWS = "epoch bigint, max_ts timestamp, window_start timestamp, positive bigint, negative bigint, neutral bigint"
+WINDOW_TOTALS = "epoch bigint, window_start timestamp, posts bigint, negative bigint"
 
 
-class _StateCache:
-    """The state written by the previous micro-batch of this process."""
+def _state_path(path: str, batch_id: int) -> str:
+    return f"{path}/turn={batch_id % 2}"
 
-    def __init__(self):
-        self.epoch = None
-        self.value = None
 
-    def get(self, batch_id: int):
-        return self.value if self.epoch is not None and self.epoch == batch_id - 1 else None
+def _state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The state that the micro-batch before this one left; empty for the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_state_path(path, batch_id - 1))
+
+
+def _latest_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    state = spark.read.schema(schema).parquet(path)
+    return state.where(F.col("epoch") == state.agg(F.max("epoch")).first()[0])
 
 
 def windowed_sentiment_stream(
@@ -73,36 +73,38 @@ def windowed_sentiment_stream(
     # One copy of each post, also when a later file holds the other.
     posts = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
     stream = dedupe_stream(posts)
-    state_path = f"{out_path}/_watermark"
-    cache = _StateCache()
+    state_path = f"{out_path}/_open"
+    delay = timedelta(seconds=delay_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            floor = cache.get(batch_id)
-            if floor is None:
-                prev = _latest_before(s, state_path, batch_id)
-                if prev is not None:
-                    floor = s.read.parquet(f"{state_path}/epoch={prev}").first()["max_ts"]
+            before = _state_before(s, state_path, batch_id, OPEN_WINDOWS)
+            floor = before.agg(F.max("max_ts")).first()[0]
             marks = batch_watermarks(rows, delay_seconds, width_seconds, floor)
             rated = rate_posts(kept_posts(rows, track_list), lexicons, stopwords, track_list)
             marked = mark_late(rated.select("post_id", "ts", "received_ts", "ratings"), marks, width_seconds)
             marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
             late = marked.where("late").count()
             log.info("batch %d: %d late rows dropped", batch_id, late)
-            window_sentiment(marked.where(~F.col("late")), window_seconds).write.mode("overwrite").parquet(
-                f"{out_path}/epoch={batch_id}"
+            newest = max([x for x in (floor, rows.agg(F.max("ts")).first()[0]) if x is not None], default=None)
+            counts = window_sentiment(marked.where(~F.col("late")), window_seconds)
+            totals = before.where("window_start is not null").select(counts.columns).unionByName(counts)
+            totals = totals.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+            totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+            end = F.col("window_start") + F.expr(f"interval {window_seconds} seconds")
+            closed = F.lit(False) if newest is None else end <= F.lit(newest - delay)
+            totals.where(closed).write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id}")
+            # A row without a window keeps the largest event time, also when no window is open.
+            state = s.createDataFrame([(batch_id, newest, None, 0, 0, 0)], OPEN_WINDOWS).unionByName(
+                totals.where(~closed).withColumns({"epoch": F.lit(batch_id), "max_ts": F.lit(newest).cast("timestamp")})
             )
+            state.write.mode("overwrite").parquet(_state_path(state_path, batch_id))
             s.createDataFrame([(batch_id, late)], "epoch bigint, late bigint").write.mode("overwrite").parquet(
                 f"{out_path}/_late/epoch={batch_id}"
             )
-            seen = rows.agg(F.max("ts")).first()[0]
-            cum = max([x for x in (floor, seen) if x is not None], default=None)
-            s.createDataFrame([(cum,)], "max_ts timestamp").write.mode("overwrite").parquet(
-                f"{state_path}/epoch={batch_id}"
-            )
-            cache.epoch, cache.value = batch_id, cum
+            totals.unpersist()
             marked.unpersist()
         finally:
             rows.unpersist()
@@ -110,22 +112,16 @@ def windowed_sentiment_stream(
     return start_writer(stream, process, checkpoint, trigger_seconds, available_now)
 
 
-def read_windowed(
-    spark: SparkSession, out_path: str, final_only: bool = False, window_seconds: int = 600, delay_seconds: int = 600
-) -> DataFrame:
-    """Window counts summed over micro-batches; with ``final_only`` only the
-    windows whose end the watermark has passed."""
-    parts = spark.read.parquet(out_path).select("window_start", "positive", "negative", "neutral")
-    g = parts.groupBy("window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("positive", "negative", "neutral")]
-    )
+def read_windowed(spark: SparkSession, out_path: str, final_only: bool = False) -> DataFrame:
+    """Window counts: those written when their window closed and, unless
+    ``final_only``, those of the windows still open, which the end of a finished
+    stream closes."""
+    columns = ["window_start", "positive", "negative", "neutral"]
+    closed = spark.read.parquet(out_path).select(columns)
     if final_only:
-        wm = spark.read.parquet(f"{out_path}/_watermark").agg(F.max("max_ts").alias("m")).first()[0]
-        if wm is None:
-            return g.limit(0)
-        end = F.col("window_start") + F.expr(f"interval {window_seconds} seconds")
-        g = g.where(end <= F.lit(wm) - F.expr(f"interval {delay_seconds} seconds"))
-    return g
+        return closed
+    still_open = _latest_state(spark, f"{out_path}/_open", OPEN_WINDOWS)
+    return closed.unionByName(still_open.where("window_start is not null").select(columns))
 
 
 def alert_stream(
@@ -148,7 +144,6 @@ def alert_stream(
     posts = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
     stream = dedupe_stream(kept_posts(posts, track_list))
     totals_path = f"{out_path}/_totals"
-    cache = _StateCache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -156,14 +151,7 @@ def alert_stream(
         part = rated.groupBy(epoch_window_start("ts", window_seconds).alias("window_start")).agg(
             F.count(F.lit(1)).alias("posts"), F.count_if(F.col("ratings") < 0).alias("negative")
         )
-        before = cache.get(batch_id)
-        if before is None:
-            prev = _latest_before(s, totals_path, batch_id)
-            before = (
-                s.read.parquet(f"{totals_path}/epoch={prev}")
-                if prev is not None
-                else s.createDataFrame([], "window_start timestamp, posts bigint, negative bigint")
-            )
+        before = _state_before(s, totals_path, batch_id, WINDOW_TOTALS)
         b = before.select("window_start", F.col("posts").alias("p0"), F.col("negative").alias("n0"))
         merged = b.join(part, "window_start", "full_outer").select(
             "window_start",
@@ -179,19 +167,15 @@ def alert_stream(
             "window_start", "posts", "negative", (F.col("negative") / F.col("posts")).alias("neg_share")
         )
         alerts.write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id}")
-        totals = merged.select("window_start", "posts", "negative")
-        totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={batch_id}")
+        totals = merged.select(F.lit(batch_id).cast("bigint").alias("epoch"), "window_start", "posts", "negative")
+        totals.write.mode("overwrite").parquet(_state_path(totals_path, batch_id))
         merged.unpersist()
-        cache.epoch, cache.value = batch_id, s.read.parquet(f"{totals_path}/epoch={batch_id}")
 
     return start_writer(stream, process, checkpoint, trigger_seconds, available_now)
 
 
 def read_alert_windows(spark: SparkSession, out_path: str, min_posts: int = 30, share: float = 0.5) -> DataFrame:
     """Windows whose totals so far meet the alert thresholds."""
-    latest = _latest_before(spark, f"{out_path}/_totals", 1 << 62)
-    g = spark.read.parquet(f"{out_path}/_totals/epoch={latest}").select(
-        "window_start", F.col("posts").cast("bigint").alias("posts"), F.col("negative").cast("bigint").alias("negative")
-    )
+    g = _latest_state(spark, f"{out_path}/_totals", WINDOW_TOTALS).select("window_start", "posts", "negative")
     g = g.withColumn("neg_share", F.col("negative") / F.col("posts"))
     return g.where((F.col("posts") >= min_posts) & (F.col("neg_share") >= share))

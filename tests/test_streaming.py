@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,10 @@ def test_windowed_stream_matches_table(spark, landed, tmp_path):
     rated = inp.rated().select("post_id", "ts", "received_ts", "ratings")
     want = {tuple(r) for r in window_sentiment(mark_late(rated, marks).where(~F.col("late"))).collect()}
     assert got == want
+    # While the stream runs, only windows that the watermark has passed are written, each once.
+    newest = inp.posts.agg(F.max("ts")).first()[0]
+    final = [r.window_start for r in windows.read_windowed(spark, f"{tmp_path}/out", final_only=True).collect()]
+    assert sorted(final) == sorted(w[0] for w in want if w[0] + timedelta(seconds=1200) <= newest)
     late = spark.read.parquet(f"{tmp_path}/out/_late").agg(F.sum("late")).first()[0]
     assert late == mark_late(rated, marks).where("late").count()
 
