@@ -40,14 +40,17 @@ class Inputs:
         return build_lexicon_table(self.lexicon_files)
 
     @cached_property
-    def lexicon_lookup(self) -> DataFrame:
-        # Each file line yields at most one entry, so the line count bounds the table.
+    def lexicon_lines(self) -> int:
+        """Lines of the lexicon files; each yields at most one entry, so this bounds the table."""
         files = list(self.lexicon_files.values())
         union = files[0].select("line_no")
         for df in files[1:]:
             union = union.unionByName(df.select("line_no"))
-        lines = union.count()
-        return lexicon_side(self.lexicons, bound=lines)
+        return union.count()
+
+    @cached_property
+    def lexicon_lookup(self) -> DataFrame:
+        return lexicon_side(self.lexicons, bound=self.lexicon_lines)
 
     @cached_property
     def stopwords(self) -> DataFrame:
