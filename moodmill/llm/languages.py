@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm.texts import WordRows
+from moodmill.llm.texts import WordRows, slices
 
 TRAINING_ROWS = 2_000
 PIECE_BYTES = 8
@@ -145,7 +145,7 @@ def identifier(
             return found
 
         known = WordRows(log_chances)
-        for texts in batches:
+        for texts in slices(batches):
             usable = [text.lower().split() if languages and text and _letter(text) else [] for text in texts]
             known.add(usable)
             answers = []

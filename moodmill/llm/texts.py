@@ -37,6 +37,13 @@ def text_function(spark: SparkSession, returns: str, start: Callable, *shared) -
     return F.pandas_udf(apply, schema)
 
 
+def slices(batches: Iterator[pd.Series], rows: int = 2_000) -> Iterator[pd.Series]:
+    """The same texts, ``rows`` at a time at most, to bound memory."""
+    for texts in batches:
+        for at in range(0, len(texts), rows):
+            yield texts[at : at + rows]
+
+
 class Cache(dict):
     """Results of ``compute`` by key, so that each distinct word is worked out
     once per process.  Holds two generations of ``size`` entries at most: the
