@@ -63,7 +63,9 @@ def main(argv=None) -> int:
         from moodmill.operators.lexicons import lexicon_line_audit
 
         unusable = lexicon_line_audit(inp.lexicon_files)
-        if args.strict and (line := unusable.first()):
+        # The affect file starts with a header, which is no fault.
+        faults = unusable.where("not (file = 'affect_lines' and line_no = 1)")
+        if args.strict and (line := faults.first()):
             raise SystemExit(f"{line.file}, line {line.line_no}: {line.reason}: {line.line!r}")
         unusable.write.mode("overwrite").parquet(f"{args.out}/set_aside")
         inp.lexicons.write.mode("overwrite").parquet(f"{args.out}/lexicons")
