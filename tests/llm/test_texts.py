@@ -178,18 +178,30 @@ def test_language_model(spark, docs):
     assert all(r.score < 0 for r in found)
 
 
-def test_tree_gives_probabilities():
-    words = {b"banana": 5, b"bandana": 3, b"\n": 2}
+def chances_after(spark, words, contexts):
+    """Chance of every byte after each context, learned from ``words`` and their numbers."""
+    keys, lengths = suffix_tree.windows(words)
     counts = Counter()
-    for word, n in words.items():
-        text = suffix_tree.spelled(word)
-        for at in range(1, len(text)):
-            for size in range(min(at, suffix_tree.DEPTH) + 1):
-                counts[size, int.from_bytes(text[at - size : at], "big"), text[at]] += n * 50
-    tree = suffix_tree.grow([(*key, n) for key, n in counts.items()])
-    assert len(tree) > 3
-    for context in (b" ban", b" b", b"q", b""):
-        assert sum(10 ** suffix_tree.log_chance(tree, context + bytes([s])) for s in range(256)) == pytest.approx(1, abs=0.02)
+    for key, n in zip(keys.tolist(), np.repeat([*words.values()], lengths).tolist(), strict=True):
+        counts[key] += n
+    after = {c: [int.from_bytes(c[-suffix_tree.DEPTH :] + bytes([s]), "big") for s in range(256)] for c in contexts}
+    counts.update(dict.fromkeys((k for keys in after.values() for k in keys), 0))
+    found = suffix_tree.symbol_chances(spark.createDataFrame([*counts.items()], "symbol long, n long")).collect()
+    chance = {r.symbol: r.chance for r in found}
+    return {c: [chance[k] for k in keys] for c, keys in after.items()}
+
+
+def test_tree_gives_probabilities(spark):
+    chances = chances_after(spark, {b"banana": 250, b"bandana": 150, b"\n": 100}, [b" ban", b" b", b"q", b"", b"anana"])
+    for after in chances.values():
+        assert sum(after) == pytest.approx(1, abs=1e-9)
+    assert chances[b" b"][ord("a")] > 0.99 and chances[b"anana"][ord(" ")] > 0.99
+
+
+def test_rare_symbols_count_in_large_collections(spark):
+    words = {b"aq" + s: n for s, n in ((b"x", 50_000), (b"y", 54_000))} | {b"the": 10**10}
+    after = chances_after(spark, words, [b"\0\0 aq"])[b"\0\0 aq"]
+    assert after[ord("x")] == pytest.approx(50 / 104, abs=0.001)
 
 
 def test_learned_models_on_held_out_rows(spark, sf001):
