@@ -178,7 +178,7 @@ def test_language_model(spark, docs):
     assert all(r.score < 0 for r in found)
 
 
-def chances_after(spark, words, contexts):
+def chances_after(words, contexts):
     """Chance of every byte after each context, learned from ``words`` and their numbers."""
     keys, lengths = suffix_tree.windows(words)
     counts = Counter()
@@ -186,24 +186,48 @@ def chances_after(spark, words, contexts):
         counts[key] += n
     after = {c: [int.from_bytes(c[-suffix_tree.DEPTH :] + bytes([s]), "big") for s in range(256)] for c in contexts}
     counts.update(dict.fromkeys((k for keys in after.values() for k in keys), 0))
-    found = suffix_tree.symbol_chances(spark.createDataFrame([*counts.items()], "symbol long, n long")).collect()
-    chance = {r.symbol: r.chance for r in found}
+    symbols, n = np.array([*counts]), np.array([*counts.values()])
+    chance = dict(zip(counts, suffix_tree.symbol_chances(symbols, n, range(suffix_tree.DEPTH + 1), 1 / 256), strict=True))
     return {c: [chance[k] for k in keys] for c, keys in after.items()}
 
 
-def test_tree_gives_probabilities(spark):
-    chances = chances_after(spark, {b"banana": 250, b"bandana": 150, b"\n": 100}, [b" ban", b" b", b"q", b"", b"anana"])
+def test_tree_gives_probabilities():
+    chances = chances_after({b"banana": 250, b"bandana": 150, b"\n": 100}, [b" ban", b" b", b"q", b"", b"anana"])
     for after in chances.values():
         assert sum(after) == pytest.approx(1, abs=1e-9)
     assert chances[b" b"][ord("a")] > 0.99 and chances[b"anana"][ord(" ")] > 0.99
 
 
-def test_rare_symbols_count_in_large_collections(spark):
+def test_rare_symbols_count_in_large_collections():
     words = {b"aq" + s: n for s, n in ((b"x", 50_000), (b"y", 54_000))} | {b"the": 10**10}
-    after = chances_after(spark, words, [b"\0\0 aq"])[b"\0\0 aq"]
+    after = chances_after(words, [b"\0\0 aq"])[b"\0\0 aq"]
     assert after[ord("x")] == pytest.approx(50 / 104, abs=0.001)
 
 
+def test_words_depend_on_the_word_before(spark):
+    rows = [(i, "red car blue sky") for i in range(40)] + [(100, "red car blue sky"), (101, "blue red sky car")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in suffix_tree.score(frame, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 1
+
+
+def test_chances_after_a_word_add_up():
+    alone, together = np.log10([0.5, 0.3, 0.2]), np.array([7, 0, 3])
+    assert (10 ** suffix_tree.after_word(together, np.full(3, 10), alone)).sum() == pytest.approx(1)
+    assert suffix_tree.after_word(np.zeros(3), np.zeros(3), alone) == pytest.approx(alone)
+
+
+def test_groups_do_not_change_scores(spark, docs, monkeypatch):
+    def scores():
+        found = suffix_tree.score(docs, ~in_fold(F.col("doc_id"), 10)).collect()
+        return Counter((r.doc_id, r.n_tokens, r.n_known, round(r.score, 6)) for r in found)
+
+    whole = scores()
+    monkeypatch.setattr(suffix_tree, "GROUP_TEXTS", 7)
+    monkeypatch.setattr(suffix_tree, "GROUP_WORDS", 5)
+    assert scores() == whole
+
+
 def test_learned_models_on_held_out_rows(spark, sf001):
     docs = read(spark, sf001, "documents")
     held_out = in_fold(F.col("doc_id"), 5)
