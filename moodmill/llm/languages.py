@@ -3,7 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's probability is the sum over all ways to cut it into pieces, which one
 forward pass gives; a text is its words.  Probabilities are learned by
-expectation-maximisation from a bounded sample of documents."""
+expectation-maximisation from a bounded sample of each language's documents."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.texts import WordRows, slices
 
-TRAINING_ROWS = 2_000
+TRAINING_ROWS = 2_000  # of each language
 PIECE_BYTES = 8
 WORD_BYTES = 32  # longer words are scored in runs of this length
 ROUNDS = 4
@@ -108,17 +108,23 @@ def train(docs: DataFrame, rank_file: str, rows: int = TRAINING_ROWS) -> tuple[l
     """Languages, vocabulary and probabilities (a column for each language),
     learned from the ``text`` and ``lang`` of ``docs``.
 
-    Uses ``rows`` documents at most, picked by a hash of their id.  Documents
-    without an id, a language or a word are left out."""
+    Uses all documents of a language that has ``rows`` at most, and about
+    ``rows`` of any other, picked by a hash of their id.  So a rare language is
+    learned beside a frequent one.  Documents without an id, a language or a
+    word are left out."""
     with open(rank_file, "rb") as file:
         vocabulary = [base64.b64decode(line.split()[0]) for line in file.read().splitlines() if line]
     usable = docs.where("doc_id is not null and lang is not null and text is not null")
-    picked = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id", "left_semi")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("size") < rows
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang")
+    sample = sample.where(drawn | (F.col("size") <= rows))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count().orderBy("lang", "word").toPandas()
-    pieces = Pieces(vocabulary)
-    learned = {lang: learn_chances(pieces, list(g.word), g["count"].to_numpy()) for lang, g in counts.groupby("lang")}
+    counts = words.groupBy("lang", "word").count().checkpoint()
+    pieces, learned = Pieces(vocabulary), {}
+    for (lang,) in counts.select("lang").distinct().orderBy("lang").collect():  # one at a time, to bound memory
+        own = counts.where(F.col("lang") == lang).select("word", "count").orderBy("word").toPandas()
+        learned[lang] = learn_chances(pieces, list(own.word), own["count"].to_numpy())
     return list(learned), vocabulary, np.array([*learned.values()]).reshape(len(learned), pieces.n + 1).T
 
 

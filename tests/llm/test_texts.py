@@ -239,6 +239,16 @@ def test_learned_models_on_held_out_rows(spark, sf001):
     assert means[1] > 2 * means[0]
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one document in 2,000 is in the second language.
+    texts = F.when(F.col("id") == 7, "der hund und die katze").otherwise("the dog and the cat")
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == 7, "de").otherwise("en"))
+    model = languages.train(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), rows=20)
+    named = docs.where("doc_id in (7, 8)").orderBy("doc_id").select(languages.identifier(spark, model)("text")["lang"])
+    assert [lang for (lang,) in named.collect()] == ["de", "en"]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("false")
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
