@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm import byte_bpe, languages, neighbours, packing, quality, repeats, simhash, suffix_tree, toxicity
+from moodmill.llm import (
+    byte_bpe,
+    languages,
+    lexical,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    suffix_tree,
+    toxicity,
+    whitening,
+)
 from moodmill.llm.texts import in_fold, read
 from moodmill.llm.token_counts import token_counter
 
@@ -117,3 +130,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = languages.train(docs.where(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     named = docs.select("doc_id", held_out.alias("held_out"), languages.identifier(spark, model)("text").alias("r"))
     return named.select("doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on its eight main components, each with variance 1."""
+    rows, model = whitening.whiten(read(spark, root, "embeddings"))
+    n, error, explained = (0, 0.0, []) if model is None else (
+        model.n, model.identity_error, (model.variances / (model.trace or 1)).tolist()
+    )
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    entries = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return entries.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources."""
+    mixed = mixing.mix(read(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
