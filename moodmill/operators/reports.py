@@ -68,6 +68,16 @@ def stream_results(rated: DataFrame, width_seconds: int = 10) -> DataFrame:
     )
 
 
+def results_by_account(rated: DataFrame, width_seconds: int = 10) -> DataFrame:
+    """The rows of :func:`stream_results`, each with the accounts whose posts
+    gave it, so that it can be taken back when all of them withdraw.
+
+    An arrival batch is short, which bounds the accounts of one result."""
+    batch = epoch_window_start("received_ts", width_seconds).alias("batch_start")
+    accounts = F.collect_set("author_id").alias("accounts")
+    return rated.groupBy(batch, "Tweet", "ratings", "place").agg(accounts)
+
+
 def distinct_results_overall(rated: DataFrame) -> DataFrame:
     """Distinct results over the whole table with how many posts gave each.
 

@@ -67,8 +67,12 @@ def latest_delivery(rows: DataFrame) -> DataFrame:
     return g.select("post_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def ingest(spark: SparkSession, landing: str, table: str, glob: str = "*.parquet") -> dict:
-    """Ingest the landed files not yet committed.  Returns counts of the run."""
+def ingest(
+    spark: SparkSession, landing: str, table: str, glob: str = "*.parquet", withdrawn: DataFrame | None = None
+) -> dict:
+    """Ingest the landed files not yet committed.  Returns counts of the run.
+
+    Posts of ``withdrawn`` accounts (``author_id``) are left out."""
     done = committed_files(spark, table)
     todo = [f for f in landed_files(spark, landing, glob) if f not in done]
     if not todo:
@@ -82,9 +86,10 @@ def ingest(spark: SparkSession, landing: str, table: str, glob: str = "*.parquet
         spark.createDataFrame([(f,) for f in bad], "path string").write.mode("overwrite").parquet(
             f"{table}/_rejected/version={version}"
         )
-    n_rows = n_quarantined = 0
     if good:
         rows = spark.read.schema(POSTS_SCHEMA).parquet(*good)
+        if withdrawn is not None:
+            rows = rows.join(withdrawn, "author_id", "left_anti").select(*POSTS_SCHEMA.names)
         usable = F.col("text").isNotNull() & F.col("lang").isNotNull()
         rows.where(~usable).write.mode("overwrite").parquet(f"{table}/_quarantine/version={version}")
         latest_delivery(rows.where(usable)).write.mode("overwrite").parquet(f"{table}/version={version}")
@@ -95,29 +100,61 @@ def ingest(spark: SparkSession, landing: str, table: str, glob: str = "*.parquet
     return {"files": len(todo), "rejected": len(bad), "version": version}
 
 
-def read_posts_table(spark: SparkSession, table: str) -> DataFrame:
-    """The clean posts table: latest delivery per ``post_id`` over all runs."""
+def _current(spark: SparkSession, table: str) -> list:
+    """Runs that make up the table: all since the last one that folded the others."""
     versions = vt.committed_versions(spark, table)
     if versions:
-        marks = spark.read.parquet(f"{table}/_commits").where("compacted").agg(F.max("version")).first()[0]
-        if marks is not None:
-            versions = [v for v in versions if v >= marks]
-    paths = [f"{table}/version={v}" for v in versions]
+        folded = spark.read.parquet(f"{table}/_commits").where("compacted").agg(F.max("version")).first()[0]
+        versions = [v for v in versions if v >= (folded or 0)]
+    return versions
+
+
+def read_posts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The clean posts table: latest delivery per ``post_id`` over all runs."""
+    paths = [f"{table}/version={v}" for v in _current(spark, table)]
     if not paths:
         return spark.createDataFrame([], POSTS_SCHEMA)
     return latest_delivery(spark.read.schema(POSTS_SCHEMA).parquet(*paths)).select(*POSTS_SCHEMA.names)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(POSTS_SCHEMA).parquet(f"{table}/_quarantine")
+    """Rows set aside because they lack a text or a language."""
+    rows = read_if_stored(spark, f"{table}/_quarantine")
+    if rows is None:
+        return spark.createDataFrame([], POSTS_SCHEMA)
+    return rows.where(F.col("version").isin(_current(spark, table))).select(*POSTS_SCHEMA.names)
 
 
-def compact(spark: SparkSession, table: str) -> int:
-    """Fold every committed run into one new version holding one row per
-    post; later reads then merge a single version."""
-    merged = read_posts_table(spark, table)
+def _fold(posts: DataFrame, aside: DataFrame, table: str) -> int:
+    """Commit these rows as all that the table holds."""
+    spark = posts.sparkSession
     version = (vt.latest_version(spark, table) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{table}/version={version}")
+    aside.write.mode("overwrite").parquet(f"{table}/_quarantine/version={version}")
+    posts.write.mode("overwrite").parquet(f"{table}/version={version}")
     marker = spark.createDataFrame([(version, [], True)], MARKER)
     marker.write.mode("overwrite").parquet(f"{table}/_commits/version={version}")
     return version
+
+
+def compact(spark: SparkSession, table: str) -> int:
+    """Fold every committed run into one new version holding one row per
+    post; later reads then merge a single version."""
+    return _fold(read_posts_table(spark, table), read_quarantine(spark, table), table)
+
+
+def erase(spark: SparkSession, table: str, accounts: DataFrame) -> int:
+    """Fold the table without the posts of ``accounts`` (``author_id``), rows set
+    aside included.  Returns how many rows it lost; without any, nothing is
+    written."""
+    tables = [read_posts_table(spark, table), read_quarantine(spark, table)]
+    lost = sum(rows.join(accounts, "author_id", "left_semi").count() for rows in tables)
+    if lost:
+        left = (rows.join(accounts, "author_id", "left_anti").select(*POSTS_SCHEMA.names) for rows in tables)
+        _fold(*left, table)
+    return lost
+
+
+def unused(spark: SparkSession, table: str) -> list[str]:
+    """Folders of committed runs that no reader needs any more."""
+    old = set(vt.committed_versions(spark, table)) - set(_current(spark, table))
+    return [f"{table}/{part}version={v}" for v in sorted(old) for part in ("", "_quarantine/")]

@@ -5,8 +5,9 @@ Lexicon files are published as versions into one table
 so the running stream never restarts.  Before each micro-batch the job reads
 the short list of versions; a version it has not seen is built once and
 cached.  Each arrival batch is rated with the latest version whose
-``valid_from`` is at or before the batch start, so replaying the same input
-gives the same ratings whatever the timing of the publication.
+``valid_from`` is at or before the batch start, and with the first version if
+it came before any.  So replaying the same input gives the same ratings
+whatever the timing of the publication.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.time import epoch_window_start
 from moodmill.operators.lexicons import LEXICONS, build_lexicon_table
-from moodmill.operators.reports import stream_results
 from moodmill.operators.scoring import lexicon_side, rate_posts
 
 log = logging.getLogger("moodmill.stream")
@@ -51,13 +51,14 @@ class LexiconVersions:
 
     def version_of(self, vs: list, batch_start):
         """Column: the version in force for a batch starting at ``batch_start``."""
-        expr = F.lit(None).cast("bigint")
-        for version, valid_from in sorted(vs, key=lambda x: (x[1] is not None, x[1], x[0])):
+        first, *later = sorted(vs, key=lambda x: (x[1] is not None, x[1], x[0]))
+        expr = F.lit(first[0])
+        for version, valid_from in later:
             cond = F.lit(True) if valid_from is None else batch_start >= F.lit(valid_from)
             expr = F.when(cond, F.lit(version)).otherwise(expr)
         return expr
 
-    def rate_batch(self, kept: DataFrame, stopwords: DataFrame, track_list: list, width_seconds: int = 10) -> DataFrame:
+    def rate(self, kept: DataFrame, stopwords: DataFrame, track_list: list, width_seconds: int = 10) -> DataFrame:
         vs = self.refresh()
         if not vs:
             raise RuntimeError("no lexicon version published yet")
@@ -67,6 +68,6 @@ class LexiconVersions:
         out = None
         for version, _ in vs:
             rows = tagged.where(F.col("_version") == version).drop("_version")
-            part = stream_results(rate_posts(rows, self.built[version], stopwords, track_list), width_seconds)
+            part = rate_posts(rows, self.built[version], stopwords, track_list)
             out = part if out is None else out.unionByName(part)
         return out

@@ -1,8 +1,7 @@
 """Event-time windows on the stream: sentiment counts and negative alerts.
 
-Both keep their running state as a small table under the job's folder.  Two
-folders take turns, so a retried micro-batch still finds the state of the one
-before, and old state does not pile up.
+Both keep their running state as a small table under the job's folder (see
+:mod:`moodmill.streaming.state`).
 
 * Windowed sentiment drops late rows: the watermark is the largest event time
   of earlier arrival batches minus the delay, and rows older than it are counted
@@ -29,6 +28,7 @@ from moodmill.operators.watermarks import batch_watermarks, mark_late, window_se
 from moodmill.sources.tables import read_posts
 from moodmill.streaming.dedupe import dedupe_stream
 from moodmill.streaming.rating import start_writer
+from moodmill.streaming.state import latest_state, state_before, state_path
 
 log = logging.getLogger("moodmill.stream")
 
@@ -37,22 +37,6 @@ OPEN_WINDOWS = "epoch bigint, max_ts timestamp, window_start timestamp, positive
 WINDOW_TOTALS = "epoch bigint, window_start timestamp, posts bigint, negative bigint"
 
 
-def _state_path(path: str, batch_id: int) -> str:
-    return f"{path}/turn={batch_id % 2}"
-
-
-def _state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The state that the micro-batch before this one left; empty for the first."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_state_path(path, batch_id - 1))
-
-
-def _latest_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    state = spark.read.schema(schema).parquet(path)
-    return state.where(F.col("epoch") == state.agg(F.max("epoch")).first()[0])
-
-
 def windowed_sentiment_stream(
     spark: SparkSession,
     source: str,
@@ -80,7 +64,7 @@ def windowed_sentiment_stream(
         s = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            before = _state_before(s, state_path, batch_id, OPEN_WINDOWS)
+            before = state_before(s, state_path, batch_id, OPEN_WINDOWS)
             floor = before.agg(F.max("max_ts")).first()[0]
             marks = batch_watermarks(rows, delay_seconds, width_seconds, floor)
             rated = rate_posts(kept_posts(rows, track_list), lexicons, stopwords, track_list)
@@ -100,7 +84,7 @@ def windowed_sentiment_stream(
             state = s.createDataFrame([(batch_id, newest, None, 0, 0, 0)], OPEN_WINDOWS).unionByName(
                 totals.where(~closed).withColumns({"epoch": F.lit(batch_id), "max_ts": F.lit(newest).cast("timestamp")})
             )
-            state.write.mode("overwrite").parquet(_state_path(state_path, batch_id))
+            state.write.mode("overwrite").parquet(state_path(state_path, batch_id))
             s.createDataFrame([(batch_id, late)], "epoch bigint, late bigint").write.mode("overwrite").parquet(
                 f"{out_path}/_late/epoch={batch_id}"
             )
@@ -120,7 +104,7 @@ def read_windowed(spark: SparkSession, out_path: str, final_only: bool = False)
     closed = spark.read.parquet(out_path).select(columns)
     if final_only:
         return closed
-    still_open = _latest_state(spark, f"{out_path}/_open", OPEN_WINDOWS)
+    still_open = latest_state(spark, f"{out_path}/_open", OPEN_WINDOWS)
     return closed.unionByName(still_open.where("window_start is not null").select(columns))
 
 
@@ -151,7 +135,7 @@ def alert_stream(
         part = rated.groupBy(epoch_window_start("ts", window_seconds).alias("window_start")).agg(
             F.count(F.lit(1)).alias("posts"), F.count_if(F.col("ratings") < 0).alias("negative")
         )
-        before = _state_before(s, totals_path, batch_id, WINDOW_TOTALS)
+        before = state_before(s, totals_path, batch_id, WINDOW_TOTALS)
         b = before.select("window_start", F.col("posts").alias("p0"), F.col("negative").alias("n0"))
         merged = b.join(part, "window_start", "full_outer").select(
             "window_start",
@@ -168,7 +152,7 @@ def alert_stream(
         )
         alerts.write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id}")
         totals = merged.select(F.lit(batch_id).cast("bigint").alias("epoch"), "window_start", "posts", "negative")
-        totals.write.mode("overwrite").parquet(_state_path(totals_path, batch_id))
+        totals.write.mode("overwrite").parquet(state_path(totals_path, batch_id))
         merged.unpersist()
 
     return start_writer(stream, process, checkpoint, trigger_seconds, available_now)
@@ -176,6 +160,6 @@ def alert_stream(
 
 def read_alert_windows(spark: SparkSession, out_path: str, min_posts: int = 30, share: float = 0.5) -> DataFrame:
     """Windows whose totals so far meet the alert thresholds."""
-    g = _latest_state(spark, f"{out_path}/_totals", WINDOW_TOTALS).select("window_start", "posts", "negative")
+    g = latest_state(spark, f"{out_path}/_totals", WINDOW_TOTALS).select("window_start", "posts", "negative")
     g = g.withColumn("neg_share", F.col("negative") / F.col("posts"))
     return g.where((F.col("posts") >= min_posts) & (F.col("neg_share") >= share))

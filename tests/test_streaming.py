@@ -59,6 +59,7 @@ def test_stream_equals_table_and_restart(spark, landed, tmp_path):
     root, landing = landed
     work = str(tmp_path)
     inp = run_rating(spark, root, landing, work, json_path=f"{work}/json")
+    rating.finish(spark, f"{work}/results", f"{work}/json")
     table = {tuple(r) for r in stream_results(inp.rated()).collect()}
     got = {tuple(r) for r in rating.read_results(spark, f"{work}/results").collect()}
     assert got == table
