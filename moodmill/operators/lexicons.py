@@ -16,7 +16,7 @@ affect     CSV term, _, _, score        highest line_no wins    4
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.functions.numbers import SCORE_TYPE, parse_decimal
@@ -141,6 +141,13 @@ def lexicon_line_audit(files: dict) -> DataFrame:
     return out
 
 
+def first_fault(files: dict) -> Row | None:
+    """The first unusable line, if any.  The affect file starts with a header,
+    which is no fault."""
+    faults = lexicon_line_audit(files).where("not (file = 'affect_lines' and line_no = 1)")
+    return faults.orderBy("file", "line_no").first()
+
+
 def term_polarity(files: dict, negative=NEGATIVE_EMOTIONS) -> DataFrame:
     """Label each emotion and hashtag term from its signed rows.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import place_label
@@ -32,8 +32,13 @@ def drop_reposts(posts: DataFrame, prefix: str = "RT") -> DataFrame:
     return posts.where(~F.col("text").startswith(prefix))
 
 
+def unusable() -> Column:
+    """Rows without text or language cannot be rated."""
+    return F.col("text").isNull() | F.col("lang").isNull()
+
+
 def drop_unusable(posts: DataFrame) -> DataFrame:
-    """Rows without text or language cannot be rated; drop them instead of failing."""
+    """Drop rows that cannot be rated instead of failing."""
     return posts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
 
 

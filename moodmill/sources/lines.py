@@ -18,6 +18,7 @@ def read_line_file(spark: SparkSession, path: str) -> DataFrame:
     """Read text file(s) at ``path`` into ``file, line_no, line`` (1-based per file).
 
     LF, CR and CRLF line ends are all accepted; empty lines are kept."""
+    spark.catalog.refreshByPath(path)  # the file may have changed since it was last read
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),

@@ -57,14 +57,14 @@ def windowed_sentiment_stream(
     # One copy of each post, also when a later file holds the other.
     posts = read_posts(spark, source, streaming=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
     stream = dedupe_stream(posts)
-    state_path = f"{out_path}/_open"
+    open_path = f"{out_path}/_open"
     delay = timedelta(seconds=delay_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            before = state_before(s, state_path, batch_id, OPEN_WINDOWS)
+            before = state_before(s, open_path, batch_id, OPEN_WINDOWS)
             floor = before.agg(F.max("max_ts")).first()[0]
             marks = batch_watermarks(rows, delay_seconds, width_seconds, floor)
             rated = rate_posts(kept_posts(rows, track_list), lexicons, stopwords, track_list)
@@ -84,7 +84,7 @@ def windowed_sentiment_stream(
             state = s.createDataFrame([(batch_id, newest, None, 0, 0, 0)], OPEN_WINDOWS).unionByName(
                 totals.where(~closed).withColumns({"epoch": F.lit(batch_id), "max_ts": F.lit(newest).cast("timestamp")})
             )
-            state.write.mode("overwrite").parquet(state_path(state_path, batch_id))
+            state.write.mode("overwrite").parquet(state_path(open_path, batch_id))
             s.createDataFrame([(batch_id, late)], "epoch bigint, late bigint").write.mode("overwrite").parquet(
                 f"{out_path}/_late/epoch={batch_id}"
             )
