@@ -1,6 +1,8 @@
 """Quality rules: measures of a whole text held against a table of limits.
 
-Everything is one projection of SQL functions; no row leaves the JVM."""
+Everything is one projection of SQL functions; no row leaves the JVM.  The least
+share of stop words is asked of texts in Latin script alone, and the list covers
+the larger languages written in it; add those of others that you expect."""
 
 from __future__ import annotations
 
@@ -13,31 +15,37 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Swedish.
 STOP_WORDS = """
 the of and to in a is that it for on was as be with by this are at from
 der die das und in den von zu ist mit sich auf für nicht ein eine als auch es an
 le la les de des du et un une est que qui dans en pour par sur pas au il
 el la los las de y en un una que se del por con para es no al lo su
+il lo la di e che in un una per non con del si sono
+o a os as de e que do da em um uma para com não
+de het een en van ik te dat die in is op niet zijn met
+i w z na nie się że do to jest od po jak za co
+och att det i en som på är av för med till den inte om
 """.split()
 
 
 class Rule(NamedTuple):
-    """``part`` must be from ``low`` to ``high`` times ``whole``, both rounded
-    to whole counts in the text's favour; part and whole are measures."""
+    """``part`` must be from ``low`` to ``high`` (if given) times ``whole``, both
+    rounded to whole counts in the text's favour; part and whole are measures."""
 
     name: str
     part: str
     whole: str
     low: float
-    high: float
+    high: float | None = None
 
 
 RULES = (
     Rule("word length", "word_chars", "n_words", 2, 14),
     Rule("symbols to words", "n_symbols", "n_words", 0, 0.1),
     Rule("exclamations to words", "n_exclamations", "n_words", 0, 0.3),
-    Rule("stop words to words", "n_stop_words", "n_words", 0.02, 0.8),
+    Rule("stop words to words", "n_stop_words", "n_words", 0, 0.8),
+    Rule("stop words in Latin script", "n_stop_words", "n_latin_words", 0.02),
     Rule("repeated lines to lines", "n_dup_lines", "n_lines", 0, 0.4),
 )
 
@@ -80,9 +88,12 @@ def measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
 
     def counts(words: Column, lines: Column) -> Column:
+        # Latin letters mostly take one byte each, those of other scripts two or more.
+        latin = 3 * (F.octet_length(text) - F.char_length(text)) < F.char_length(text)
         stops = F.filter(words, lambda w: F.lower(w).isin(*sorted(set(STOP_WORDS))))
         columns = {
             "n_words": F.size(words),
+            "n_latin_words": F.when(latin, F.size(words)).otherwise(0),
             "word_chars": F.char_length(F.translate(text, BLANKS, "")),
             "n_symbols": _count(text, SYMBOLS),
             "n_exclamations": _count(text, "!"),
@@ -108,7 +119,9 @@ def passes(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     verdict = F.lit(True)
     for rule in rules:
         part, whole = m[rule.part], m[rule.whole]
-        verdict = verdict & (part >= F.floor(rule.low * whole)) & (part <= F.ceil(rule.high * whole))
+        verdict = verdict & (part >= F.floor(rule.low * whole))
+        if rule.high is not None:
+            verdict = verdict & (part <= F.ceil(rule.high * whole))
     return verdict
 
 

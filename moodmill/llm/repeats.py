@@ -1,11 +1,11 @@
-"""Repeated passages: every byte of a string of ``LENGTH`` bytes that starts
+"""Repeated passages: every byte of a string of ``length`` bytes that starts
 anywhere else as well.
 
-Works on suffixes that start at chosen places.  In the first ``REACH`` bytes of
-every string, the place with the least hash of the bytes after it is chosen;
-equal strings choose the same place.  So a string's repeats are found among the
-suffixes that share their first ``LENGTH - REACH`` bytes, and only the stretch
-around those that any two places share needs to be compared.
+Works on suffixes that start at chosen places.  In the first three quarters (the
+reach) of every string, the place with the least hash of the bytes after it is
+chosen; equal strings choose the same place.  So a string's repeats are found
+among the suffixes that share their first quarter, and only the stretch around
+those that any two places share needs to be compared.
 
 Each task sorts its suffixes and sends them as front-coded runs (the length
 shared with the suffix before, and the rest).  The runs are merged by a loser
@@ -14,7 +14,7 @@ tree that keeps the shared lengths and never compares those bytes again."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 400
-REACH = 300
 GRAM = 32
 RUN_SUFFIXES = 20_000
 PART_SUFFIXES = 20_000
-_PLACE_BITS = 28  # texts of up to 256 MB
+_PLACE_BITS = 31  # for texts of any size
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _CODES = np.random.default_rng(0).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -53,25 +52,31 @@ class Hashes:
         return (found ^ found >> np.uint64(32)) * _MIX
 
 
-def places(text: bytes) -> tuple[np.ndarray, ...]:
+def reach(length: int) -> int:
+    """In how many of a string's first bytes its place is chosen."""
+    return length * 3 // 4
+
+
+def places(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Chosen places of a text, the first and last start of the strings that
     chose each, the hash of the suffix's shared part, and that of the whole
     stretch that these strings cover."""
-    strings = len(text) - LENGTH + 1
+    strings = len(text) - length + 1
     if strings < 1:
         return (np.array([], np.int64),) * 3 + (np.array([], np.uint64),) * 2
-    hashes, starts = Hashes(text), np.arange(strings + REACH - 1)
+    ahead = reach(length)
+    hashes, starts = Hashes(text), np.arange(strings + ahead - 1)
     least = hashes.of(starts, starts + GRAM) >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | starts.astype(np.uint64)
     width = 1
-    while width < REACH:  # least of each stretch, its width doubled until it is REACH
-        step = min(width, REACH - width)
+    while width < ahead:  # least of each stretch, its width doubled until it is ahead
+        step = min(width, ahead - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     chosen = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last, at = np.append(first[1:], strings) - 1, chosen[first]
-    stretch = hashes.of(first, last + LENGTH) + (at - first).astype(np.uint64) * _MIX + (last - first).astype(np.uint64)
-    return at, first, last, hashes.of(at, at + LENGTH - REACH), stretch
+    stretch = hashes.of(first, last + length) + (at - first).astype(np.uint64) * _MIX + (last - first).astype(np.uint64)
+    return at, first, last, hashes.of(at, at + length - ahead), stretch
 
 
 def shared_length(a: bytes, b: bytes, known: int) -> int:
@@ -126,28 +131,29 @@ def merge(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, int, int]]
         winner = play(winner)
 
 
-def repeated_starts(rows: pd.DataFrame, shared: np.ndarray) -> np.ndarray:
-    """For suffixes in sorted order, which strings that start 0 to ``REACH - 1``
-    bytes before the place occur more than once.
+def repeated_starts(rows: pd.DataFrame, shared: np.ndarray, length: int) -> np.ndarray:
+    """For suffixes in sorted order, which strings that start at it or before,
+    within the reach, occur more than once (by the distance in bytes).
 
     ``rows`` has ``before`` (bytes ahead of the place), ``suffix`` and ``n``
     (times that the stretch occurs); ``shared`` is the length in common with
     the suffix before."""
-    longest, shortest = rows.before.str.len().to_numpy(), LENGTH - rows.suffix.str.len().to_numpy()
-    ahead = np.frombuffer(b"".join(b[::-1].ljust(REACH, b"\0") for b in rows.before), np.uint8).reshape(-1, REACH)
-    left, repeated = np.zeros(len(rows), np.uint64), np.zeros((len(rows), REACH), bool)
+    most = reach(length)
+    longest, shortest = rows.before.str.len().to_numpy(), length - rows.suffix.str.len().to_numpy()
+    ahead = np.frombuffer(b"".join(b[::-1].ljust(most, b"\0") for b in rows.before), np.uint8).reshape(-1, most)
+    left, repeated = np.zeros(len(rows), np.uint64), np.zeros((len(rows), most), bool)
     powers, many = _powers(_BASE, 12), rows.n.to_numpy() > 1
-    for back in range(REACH):
+    for back in range(most):
         if back:
             left = left + _CODES[ahead[:, back - 1]] * powers[back]
         own = np.flatnonzero((shortest <= back) & (back <= longest))
-        same_right = np.cumsum(shared < LENGTH - back).astype(np.uint64)
+        same_right = np.cumsum(shared < length - back).astype(np.uint64)
         _, which, times = np.unique(left[own] + same_right[own] * _MIX, return_inverse=True, return_counts=True)
         repeated[own, back] = many[own] | (times[which] > 1)
     return repeated
 
 
-def _merged(rows: pd.DataFrame) -> pd.DataFrame:
+def _merged(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Repeated strings of each stretch of one part, as pairs of first and last
     start relative to the place."""
     rows = rows.sort_values(["run", "turn"], ignore_index=True)
@@ -161,15 +167,15 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
         numbers.append(run.index.to_numpy())
     order = [(numbers[run][turn], runs[run][turn][1], shared) for run, turn, shared in merge(runs)]
     merged = rows.iloc[[i for i, _, _ in order]].assign(suffix=[s for _, s, _ in order])
-    repeated = repeated_starts(merged, np.array([shared for _, _, shared in order]))
+    repeated = repeated_starts(merged, np.array([shared for _, _, shared in order]), length)
     edges = np.diff(np.pad(repeated[:, ::-1], ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, first), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-    spans = np.stack([first - REACH + 1, end - REACH], axis=1).astype(np.int32)
+    spans = (np.stack([first + 1, end], axis=1) - reach(length)).astype(np.int32)
     cuts = np.searchsorted(row, np.arange(1, len(merged)))
     return pd.DataFrame({"stretch": merged.stretch.to_numpy(), "spans": [s.ravel() for s in np.split(spans, cuts)]})
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Sorted, front-coded runs of the wanted suffixes of each text."""
     names = ["prefix", "stretch", "n", "before", "suffix"]
     found, run = [], TaskContext.get().partitionId() << 32
@@ -183,9 +189,9 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, stretches, times in zip(batch.text, batch.stretches, batch.times, strict=True):
             text, wanted = text.encode(), dict(zip(stretches, times, strict=True))
-            for at, first, last, prefix, stretch in zip(*(x.tolist() for x in _signed(places(text))), strict=True):
+            for at, first, last, prefix, stretch in zip(*(x.tolist() for x in _signed(places(text, length))), strict=True):
                 if n := wanted.pop(stretch, 0):
-                    found.append((prefix, stretch, n, text[first:at], text[at : last + LENGTH]))
+                    found.append((prefix, stretch, n, text[first:at], text[at : last + length]))
         if len(found) >= RUN_SUFFIXES:
             yield coded()
             found, run = [], run + 1
@@ -197,9 +203,9 @@ def _signed(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     return tuple(x.view(np.int64) for x in found)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, spans`` of every row: the starts of repeated strings as
-    pairs of first and last (null or empty: none).  Other columns are in the
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id, text, spans`` of every row: the starts of repeated strings of
+    ``length`` bytes as pairs of first and last (null or empty: none).  Other columns are in the
     struct ``rest``.
 
     Matches never cross texts; the same row twice repeats itself.  Rows are
@@ -210,7 +216,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [_signed(places((text or "").encode())) for text in texts]
+            rows = [_signed(places((text or "").encode(), length)) for text in texts]
             yield pd.DataFrame([(at, prefix, stretch) for at, _, _, prefix, stretch in rows], columns=["at", "prefix", "stretch"])
 
     chosen = F.pandas_udf(choose, "at array<int>, prefix array<long>, stretch array<long>")
@@ -228,8 +234,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # All columns go along, so that the last join can use the same shuffle of the texts.
     texts = keyed.join(wanted, "key").drop("rest", "key")
     columns = "prefix long, stretch long, n long, before binary, suffix binary, shared int, run long, turn int"
-    runs = texts.mapInPandas(_runs, columns).withColumn("part", F.pmod("prefix", F.lit(parts)))
-    spans = runs.groupBy("part").applyInPandas(_merged, "stretch long, spans array<int>").where("size(spans) > 0")
+    runs = texts.mapInPandas(partial(_runs, length=length), columns).withColumn("part", F.pmod("prefix", F.lit(parts)))
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        return _merged(rows, length)
+
+    spans = runs.groupBy("part").applyInPandas(merged, "stretch long, spans array<int>").where("size(spans) > 0")
 
     found = marks.join(spans, "stretch").select("doc_id", "key", F.transform("spans", lambda s: s + F.col("at")).alias("spans"))
     found = found.groupBy("key").agg(F.collect_list(F.struct("doc_id", "spans")).alias("found"))
@@ -238,17 +248,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return keyed.join(found, "key", "left").select("doc_id", "text", *(["rest"] if others else []), spans)
 
 
-def cut(text: str | None, spans: np.ndarray | None) -> tuple[bytes, int, int]:
+def cut(text: str | None, spans: np.ndarray | None, length: int = LENGTH, words: int = 0) -> tuple[bytes, int, int]:
     """The bytes outside repeated strings, and how many bytes and stretches
-    are removed."""
-    whole = np.frombuffer((text or "").encode(), np.uint8)
+    are removed.  Stretches of fewer ``words`` stay."""
+    whole = (text or "").encode()
     if spans is None:
-        return whole.tobytes(), 0, 0
+        return whole, 0, 0
     edges = np.zeros(len(whole) + 1, np.int64)
     np.add.at(edges, spans[::2], 1)
-    np.add.at(edges, spans[1::2] + LENGTH, -1)
-    removed = edges.cumsum()[:-1] > 0
-    return whole[~removed].tobytes(), int(removed.sum()), int(np.count_nonzero(np.diff(removed, prepend=False) & removed))
+    np.add.at(edges, spans[1::2] + length, -1)
+    turns = np.flatnonzero(np.diff(edges.cumsum() > 0, prepend=False)).reshape(-1, 2).tolist()
+    turns = [(start, end) for start, end in turns if not words or len(whole[start:end].split()) >= words]
+    kept, at = [], 0
+    for start, end in turns:
+        kept.append(whole[at:start])
+        at = end
+    return b"".join([*kept, whole[at:]]), sum(end - start for start, end in turns), len(turns)
 
 
 def remover() -> Callable[[Column, Column], Column]:
@@ -263,17 +278,21 @@ def remover() -> Callable[[Column, Column], Column]:
     return F.pandas_udf(remove, "kept binary, n_removed long, n_spans long")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut out of ``text``, where a character
-    that is cut in two goes too, and ``n_chars`` (if there) counted anew.  Null
-    texts stay null."""
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
+    """``docs`` with stretches of repeated strings cut out of ``text``, if they
+    hold ``words`` words at least.
+
+    Every copy goes, the first one too: a passage that many documents share is
+    seldom theirs.  A character that is cut in two goes as well, and ``n_chars``
+    (if there) is counted anew.  Null texts stay null."""
 
     def shorten(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, spans in batches:
             rows = zip(texts, spans, strict=True)
-            yield pd.Series([t if s is None else cut(t, s)[0].decode(errors="ignore") for t, s in rows], dtype=object)
+            shorter = [t if s is None else cut(t, s, length, words)[0].decode(errors="ignore") for t, s in rows]
+            yield pd.Series(shorter, dtype=object)
 
     text = F.pandas_udf(shorten, "string")("text", "spans")
-    rows = repeated_spans(docs).withColumn("text", text)
+    rows = repeated_spans(docs, length).withColumn("text", text)
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return rows.select(*((new[c] if c in new else F.col("rest")[c]).alias(c) for c in docs.columns))

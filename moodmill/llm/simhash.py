@@ -87,5 +87,6 @@ def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     chosen = connected_components(nodes.select(F.col("f").alias("id"), F.col("first").alias("label")), near_pairs(nodes.select("f")))
     chosen = chosen.select("label.doc_id", "label.key").distinct()
     same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (key == chosen["key"])
-    rows = docs.join(chosen, same, "left_semi").withColumn("_text", key)
-    return rows.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    own = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    rows = docs.join(chosen, same, "left_semi").withColumn(own, key)
+    return rows.dropDuplicates(["doc_id", own]).drop(own)

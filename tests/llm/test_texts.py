@@ -145,6 +145,8 @@ def test_near_copies(spark, docs):
     found = simhash.grouped(docs).collect()
     assert Counter((r.doc_id, r.f % 2**64, r.component_id) for r in found) == Counter((d, f, least[group[f]]) for d, f in marks)
     assert simhash.keep_one(docs).count() == len(set(group.values()))
+    named = docs.withColumnRenamed("key", "_text").withColumn("__text", F.lit(1))
+    assert simhash.keep_one(named).columns == named.columns
 
 
 def test_quality_measures(spark, docs):
@@ -161,6 +163,17 @@ def test_quality_measures(spark, docs):
     assert Counter(map(tuple, found.collect())) == Counter((d, *measured(t)) for d, t in made_up())
 
 
+def test_clean_texts_in_other_languages_are_kept(spark):
+    # Invented sentences, one in a script and one in a language that the first list of stop words lacked.
+    russian = "Вечером старый рыбак вернулся домой и рассказал соседям длинную историю о море "
+    polish = "Stary rybak wrócił do domu i opowiedział sąsiadom długą historię o morzu "
+    rows = []
+    for i, text in enumerate((russian, polish, "zxqs vbnd mklf pqrg wxch ")):  # the longer words differ in each round
+        rows.append((i, " ".join(w + str(k) * (len(w) > 3) for k in range(8) for w in text.split())))
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect()} == {0, 1}
+
+
 def test_language_model(spark, docs):
     training = ~in_fold(F.col("doc_id"), 10)
     rows, counts = made_up(), Counter()
