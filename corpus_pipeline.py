@@ -14,29 +14,38 @@ from moodmill.llm.texts import read
 from moodmill.session import new_work_dir
 
 
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 240  # fifty words take more in nearly any text
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
+    """Drops documents that fail the quality rules, null and empty texts among them."""
     return quality.keep_good(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not.  A null text is
+    rated like an empty one."""
     score = toxicity.scorer(spark, queries.toxicity_model(spark, docs, sf_dir))
     return docs.where(score(F.col("text")) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies.  Texts without a word
+    are copies of each other."""
     return simhash.keep_one(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that occur elsewhere out of the texts."""
-    return repeats.without_repeats(docs)
+    """Cuts passages of fifty words or more that occur elsewhere, in this text or
+    another, out of the texts.  No copy of them stays.  Documents stay, even if
+    nothing is left of their text; null texts stay null."""
+    return repeats.without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' tokens into training sequences."""
+    """Packs the documents' tokens into training sequences.  A null or empty
+    text is its end token alone."""
     return queries.packed_pieces(spark, docs)
 
 
