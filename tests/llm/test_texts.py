@@ -169,7 +169,7 @@ def test_clean_texts_in_other_languages_are_kept(spark):
     polish = "Stary rybak wrócił do domu i opowiedział sąsiadom długą historię o morzu "
     rows = []
     for i, text in enumerate((russian, polish, "zxqs vbnd mklf pqrg wxch ")):  # the longer words differ in each round
-        rows.append((i, " ".join(w + str(k) * (len(w) > 3) for k in range(8) for w in text.split())))
+        rows.append((i, " ".join(w + str(k) * (len(w) > 3) for k in range(13) for w in text.split())))
     kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id for r in kept.collect()} == {0, 1}
 
