@@ -19,7 +19,7 @@ Plan shape, chosen for large inputs:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.numbers import SCORE_TYPE
@@ -52,10 +52,15 @@ def lexicon_side(lexicons: DataFrame, max_rows: int = BROADCAST_LEXICON_ROWS, bo
 
 
 def match_lexicons(tokens: DataFrame, lexicons: DataFrame) -> DataFrame:
-    """One row per (token row, lexicon) whose lexicon holds a term equal to the token."""
-    return tokens.join(lexicons, "term", "inner").select(
-        "post_id", "pos", "term", "lexicon", "score"
-    )
+    """One row per (token row, lexicon) whose lexicon holds a term equal to the token.
+
+    Tokens with a time ``at`` match the scores in force then; ``lexicons`` is a
+    table of :mod:`moodmill.operators.lexicon_history`."""
+    matches = tokens.join(lexicons, "term", "inner")
+    if "at" in tokens.columns:
+        begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("at"))
+        matches = matches.where(begun & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))))
+    return matches.select("post_id", "pos", "term", "lexicon", "score")
 
 
 def score_sums(matches: DataFrame, lexicon_names=LEXICONS) -> DataFrame:
@@ -100,17 +105,22 @@ def rate_posts(
     track_list: list,
     rule: str = "anchored",
     langs=("en",),
+    at: Column | None = None,
 ) -> DataFrame:
     """The whole transform: filter, de-duplicate, tokenise, score, vote, place.
 
-    ``lexicons`` should come from :func:`lexicon_side`.  Returns one row per
+    ``lexicons`` should come from :func:`lexicon_side`.  With ``at``, a time for
+    each post, it holds scores by time, and those in force then count.  Returns one row per
     kept post: ``post_id, ts, received_ts, author_id, Tweet, <lexicon>_score...,
     ratings, place`` (plus ``lat, lon`` for downstream reports)."""
     delivered = kept_posts(posts, track_list, langs).select(
         "post_id", "ts", "received_ts", "author_id", "text", "lat", "lon"
     )
     kept = dedupe_posts(delivered)
-    tokens = tokenize(delivered.select("post_id", "text"), stopwords)
+    if at is None:
+        tokens = tokenize(delivered.select("post_id", "text"), stopwords)
+    else:
+        tokens = tokenize(delivered.select("post_id", "text", at.alias("at")), stopwords, keep=("post_id", "at"))
     matches = match_lexicons(tokens, lexicons)
     scored = score_posts(kept, matches)
     scores = [F.col(c) for c in SCORE_COLUMNS]

@@ -36,11 +36,12 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     return tokens.join(F.broadcast(stopwords.select("term")), "term", "left_anti")
 
 
-def tokenize(posts: DataFrame, stopwords: DataFrame, prefixes=NOISE_PREFIXES) -> DataFrame:
-    """Scoring tokens ``post_id, pos, term`` of posts (one row per kept piece).
+def tokenize(posts: DataFrame, stopwords: DataFrame, prefixes=NOISE_PREFIXES, keep=("post_id",)) -> DataFrame:
+    """Scoring tokens ``post_id, pos, term`` of posts (one row per kept piece),
+    or with all the columns in ``keep`` instead of ``post_id``.
 
     The text is lower-cased and split on U+0020 only, so punctuation, tabs and
     newlines stay inside tokens and 'win!' is not 'win'."""
-    pieces = split_pieces(posts.where(F.col("text").isNotNull()))
+    pieces = split_pieces(posts.where(F.col("text").isNotNull()), keep=keep)
     tokens = remove_stopwords(drop_noise_tokens(pieces, prefixes), stopwords)
-    return tokens.select("post_id", F.col("pos").cast("int").alias("pos"), "term")
+    return tokens.select(*keep, F.col("pos").cast("int").alias("pos"), "term")

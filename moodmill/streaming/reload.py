@@ -2,12 +2,12 @@
 
 Lexicon files are published as versions into one table
 ``version, valid_from, lexicon, line_no, line``: a new version is an append,
-so the running stream never restarts.  Before each micro-batch the job reads
-the short list of versions; a version it has not seen is built once and
-cached.  Each arrival batch is rated with the latest version whose
-``valid_from`` is at or before the batch start, and with the first version if
-it came before any.  So replaying the same input gives the same ratings
-whatever the timing of the publication.
+so the running stream never restarts.  Before each micro-batch the job looks for
+new versions and, if there are any, builds the scores of all versions anew, each
+with its time.  Each arrival batch is rated with the version in force at its
+start, and with the first one if it came before any.  So replaying the same
+input gives the same ratings whatever the timing of the publication, and the
+number of versions does not change the plan.
 """
 
 from __future__ import annotations
@@ -15,59 +15,34 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmill.functions.time import epoch_window_start
-from moodmill.operators.lexicons import LEXICONS, build_lexicon_table
+from moodmill.operators.lexicon_history import history_of_versions
 from moodmill.operators.scoring import lexicon_side, rate_posts
 
 log = logging.getLogger("moodmill.stream")
 
 
-def lexicon_files_of(versions: DataFrame, version: int) -> dict:
-    v = versions.where(F.col("version") == version)
-    return {n: v.where(F.col("lexicon") == n).select("line_no", "line") for n in LEXICONS}
-
-
 class LexiconVersions:
     """Lexicon versions read from a versions table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.built: dict = {}
-
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def refresh(self) -> list:
-        """The current ``(version, valid_from)`` list, building new versions."""
-        vs = self.table().select("version", "valid_from").distinct().orderBy("version").collect()
-        for r in vs:
-            if r.version not in self.built:
-                log.info("building lexicon version %s", r.version)
-                self.built[r.version] = lexicon_side(build_lexicon_table(lexicon_files_of(self.table(), r.version)))
-        return [(r.version, r.valid_from) for r in vs]
-
-    def version_of(self, vs: list, batch_start):
-        """Column: the version in force for a batch starting at ``batch_start``."""
-        first, *later = sorted(vs, key=lambda x: (x[1] is not None, x[1], x[0]))
-        expr = F.lit(first[0])
-        for version, valid_from in later:
-            cond = F.lit(True) if valid_from is None else batch_start >= F.lit(valid_from)
-            expr = F.when(cond, F.lit(version)).otherwise(expr)
-        return expr
+        self.built: tuple = ()
+        self.lexicons: DataFrame | None = None
+
+    def refresh(self) -> None:
+        """Build the scores by time anew if a version was published."""
+        table = self.spark.read.parquet(self.path)
+        published = tuple(table.select("version", "valid_from").distinct().orderBy("version").collect())
+        if not published:
+            raise RuntimeError("no lexicon version published yet")
+        if published != self.built:
+            log.info("building lexicon versions up to %s", published[-1].version)
+            self.built, self.lexicons = published, lexicon_side(history_of_versions(table))
 
     def rate(self, kept: DataFrame, stopwords: DataFrame, track_list: list, width_seconds: int = 10) -> DataFrame:
-        vs = self.refresh()
-        if not vs:
-            raise RuntimeError("no lexicon version published yet")
-        tagged = kept.withColumn(
-            "_version", self.version_of(vs, epoch_window_start("received_ts", width_seconds))
-        )
-        out = None
-        for version, _ in vs:
-            rows = tagged.where(F.col("_version") == version).drop("_version")
-            part = rate_posts(rows, self.built[version], stopwords, track_list)
-            out = part if out is None else out.unionByName(part)
-        return out
+        self.refresh()
+        at = epoch_window_start("received_ts", width_seconds)
+        return rate_posts(kept, self.lexicons, stopwords, track_list, at=at)
