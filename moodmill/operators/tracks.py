@@ -5,21 +5,28 @@ Rules: phrase and text are lower-cased with the locale-free Unicode mapping
 words of the text, in any order; ``phrase`` tracks need the lower-cased phrase
 as a substring.  A phrase without words never matches in ``words`` mode.
 
-Tracks are a short configuration list typed by people, so they are read once
-into the plan as literals: each post is tested against them inside the scan's
-generated code, with no join and no shuffle.  Long lists are split into chunks
-so the generated code stays small; every track is always tested.
+Tracks are a configuration list, so they are read once.  A short list goes into
+the plan as literals: each post is tested against every track inside the scan's
+generated code, with no join and no shuffle.
+
+A long list is indexed.  Each track is found by one key that any matching text
+holds: a word of it, or four characters in a row of a phrase, whichever the
+fewest other tracks have.  A post looks its own keys up, and only the tracks that
+these bring are tested.  So the cost hardly depends on the number of tracks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import lower_text, words
 
-# Tracks tested per generated expression.
+# Tracks tested per generated expression; longer lists are indexed.
 TRACK_CHUNK = 200
+GRAM = 4
 
 
 def active_tracks(tracks: DataFrame) -> list:
@@ -80,17 +87,76 @@ def with_tracks(posts: DataFrame, track_list: list, col: str = "track_ids") -> D
     return posts.withColumn(col, matched_track_ids(track_list, F.col("text")))
 
 
+def _grams(s: str) -> set:
+    return {s[i : i + GRAM] for i in range(len(s) - GRAM + 1)}
+
+
+def track_keys(track_list: list) -> dict:
+    """For each track's id, the key that finds it.  Phrases too short for one,
+    and tracks that match nothing, have none."""
+    held = {tid: {f"w{x}" for x in w} if mode == "words" else {f"g{x}" for x in _grams(lp)} for tid, mode, lp, w in track_list}
+    tracks_of = Counter(key for keys in held.values() for key in keys)
+    return {tid: min(keys, key=lambda key: (tracks_of[key], key)) for tid, keys in held.items() if keys}
+
+
+def _text_keys(text: Column, grams: bool) -> Column:
+    """The keys that a text holds."""
+
+    def of(s: Column) -> Column:
+        own = F.transform(words(s), lambda w: F.concat(F.lit("w"), w))
+        if grams:
+            starts = F.sequence(F.lit(1), F.greatest(F.char_length(s) - (GRAM - 1), F.lit(1)))
+            own = F.concat(own, F.transform(starts, lambda i: F.concat(F.lit("g"), F.substring(s, i, F.lit(GRAM)))))
+        return F.array_distinct(own)
+
+    return F.transform(F.array(lower_text(text)), of)[0]
+
+
+class TrackIndex:
+    """Looks up the tracks of a long list that each post mentions."""
+
+    def __init__(self, track_list: list):
+        self.keys = track_keys(track_list)
+        self.grams = any(key[0] == "g" for key in self.keys.values())
+        self.indexed = [(self.keys[tid], tid, mode, lp, w) for tid, mode, lp, w in track_list if tid in self.keys]
+        self.short = [track for track in track_list if track[1] == "phrase" and track[0] not in self.keys]
+
+    def candidates(self, posts: DataFrame) -> DataFrame:
+        """Posts that hold the key of any track: all that match, and some more."""
+        held = F.exists(_text_keys(F.col("text"), self.grams), lambda key: key.isin(sorted({*self.keys.values()})))
+        return posts.where(held | (F.size(matched_track_ids(self.short, F.col("text"))) > 0))
+
+    def matches(self, posts: DataFrame) -> DataFrame:
+        """``post_id, track_id``; copies of a post repeat their rows."""
+        spark = posts.sparkSession
+        tracks = spark.createDataFrame(self.indexed, "key string, track_id bigint, mode string, lp string, w array<string>")
+        own = posts.select("post_id", "text", F.explode(_text_keys(F.col("text"), self.grams)).alias("key"))
+        found = own.join(F.broadcast(tracks), "key")  # the list is in the driver's memory as it is
+        text = lower_text("text")
+        all_words = F.size(F.array_except("w", words(text))) == 0
+        found = found.where(F.when(F.col("mode") == "words", all_words).otherwise(F.contains(text, F.col("lp"))))
+        short = posts.select("post_id", F.explode(matched_track_ids(self.short, F.col("text"))).alias("track_id"))
+        return found.select("post_id", "track_id").unionByName(short)
+
+
 def filter_keywords(posts: DataFrame, track_list: list) -> DataFrame:
-    """Keep posts that mention at least one active track."""
-    return posts.where(F.size(matched_track_ids(track_list, F.col("text"))) > 0)
+    """Keep posts that mention at least one active track.
+
+    On a stream, a long list lets some other posts pass; rating a micro-batch
+    filters it again."""
+    if len(track_list) <= TRACK_CHUNK:
+        return posts.where(F.size(matched_track_ids(track_list, F.col("text"))) > 0)
+    index = TrackIndex(track_list)
+    posts = index.candidates(posts)
+    return posts if posts.isStreaming else posts.join(index.matches(posts), "post_id", "left_semi")
 
 
 def match_tracked_posts(posts: DataFrame, track_list: list) -> DataFrame:
     """One row per (post_id, track_id) where an active track matches the post."""
-    m = posts.where(F.col("text").isNotNull()).select(
-        "post_id", F.explode(matched_track_ids(track_list, F.col("text"))).alias("track_id")
-    )
-    return m.distinct()
+    posts = posts.where(F.col("text").isNotNull())
+    if len(track_list) > TRACK_CHUNK:
+        return TrackIndex(track_list).matches(posts).distinct()
+    return posts.select("post_id", F.explode(matched_track_ids(track_list, F.col("text"))).alias("track_id")).distinct()
 
 
 def track_overlap(posts: DataFrame, track_list: list) -> DataFrame:
