@@ -147,8 +147,7 @@ def filter_keywords(posts: DataFrame, track_list: list) -> DataFrame:
     if len(track_list) <= TRACK_CHUNK:
         return posts.where(F.size(matched_track_ids(track_list, F.col("text"))) > 0)
     index = TrackIndex(track_list)
-    posts = index.candidates(posts)
-    return posts if posts.isStreaming else posts.join(index.matches(posts), "post_id", "left_semi")
+    return index.candidates(posts) if posts.isStreaming else posts.join(index.matches(posts), "post_id", "left_semi")
 
 
 def match_tracked_posts(posts: DataFrame, track_list: list) -> DataFrame:
