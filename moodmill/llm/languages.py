@@ -2,104 +2,125 @@
 
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's probability is the sum over all ways to cut it into pieces, which one
-forward pass gives; a text is its words.  Probabilities are learned by
+forward pass over the whole word gives; a text is its words.  Probabilities are learned by
 expectation-maximisation from a bounded sample of each language's documents."""
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.texts import WordRows, slices
 
 TRAINING_ROWS = 2_000  # of each language
-PIECE_BYTES = 8
-WORD_BYTES = 32  # longer words are scored in runs of this length
+LEARNED_BYTES = 64  # longer words are learned from in runs of this length
+SCALED = 16  # bytes after which small numbers are scaled up again
+CELLS = 4_000_000  # of the lattice at a time
 ROUNDS = 4
 UNSEEN = 1e-3
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]").search
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_letter = regex.compile(r"\p{L}").search
 
 
 class Pieces:
-    """The vocabulary's pieces of up to eight bytes, and every single byte."""
+    """The vocabulary's pieces and every single byte, found by their hashes."""
 
     def __init__(self, words: list[bytes]):
-        words = {w for w in words if len(w) <= PIECE_BYTES} | {bytes([b]) for b in range(256)}
+        by_size: dict[int, list] = {}
+        for word in {*words, *(bytes([b]) for b in range(256))} - {b""}:
+            by_size.setdefault(len(word), []).append(word)
+        self.longest = max(by_size)
         self.keys, self.first, n = [], [], 0
-        for size in range(1, PIECE_BYTES + 1):
-            keys = np.sort(np.array([int.from_bytes(w, "big") for w in words if len(w) == size], np.uint64))
-            self.keys.append(keys)
+        for size in range(1, self.longest + 1):
+            rows = np.frombuffer(b"".join(by_size.get(size, [])), np.uint8).reshape(-1, size)
+            key = np.zeros(len(rows), np.uint64)
+            for column in rows.T:
+                key = key * _BASE + column + np.uint64(1)
+            self.keys.append(np.sort(key))
             self.first.append(n)
-            n += len(keys)
+            n += len(key)
         self.n = n  # this number stands for "no piece"; its probability is 0
 
-    def lattice(self, words: np.ndarray) -> list[list[np.ndarray]]:
-        """For equally long words (rows of bytes): the piece at each start, by size."""
+    def lattice(self, words: np.ndarray) -> list[np.ndarray]:
+        """For equally long words (rows of bytes): by size, the piece at each start."""
         width, found = words.shape[1], []
         key = np.zeros(words.shape, np.uint64)
-        for size in range(1, min(PIECE_BYTES, width) + 1):
+        for size in range(1, min(self.longest, width) + 1):
             starts = width - size + 1
-            key = key[:, :starts] << np.uint64(8) | words[:, size - 1 :]
+            key = key[:, :starts] * _BASE + words[:, size - 1 :] + np.uint64(1)
             keys = self.keys[size - 1]
             at = np.searchsorted(keys, key)
-            known = (at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == key) if len(keys) else at < 0
+            known = keys[np.minimum(at, len(keys) - 1)] == key if len(keys) else np.zeros(key.shape, bool)
             found.append(np.where(known, at + self.first[size - 1], self.n))
-        return [[found[size][:, start] for size in range(min(len(found), width - start))] for start in range(width)]
-
-
-def forward(lattice: list[list[np.ndarray]], chances: np.ndarray) -> list[np.ndarray]:
-    """Probability of each word's first bytes, by their number, with a column
-    per language."""
-    ahead = [0.0] * (len(lattice) + 1)
-    ahead[0] = np.ones((len(lattice[0][0]), chances.shape[1]))
-    for start, sizes in enumerate(lattice):
-        for size, pieces in enumerate(sizes, 1):
-            ahead[start + size] = ahead[start + size] + ahead[start] * chances[pieces]
-    return ahead
-
-
-def expected_counts(lattice: list[list[np.ndarray]], chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How often each piece is used in the words of one language, every
-    segmentation counted by its probability."""
-    ahead, width = [a[:, 0] for a in forward(lattice, chances)], len(lattice)
-    behind, counts = [np.ones(len(weights)) if at == width else 0.0 for at in range(width + 1)], np.zeros(len(chances))
+        return found
+
+
+def log_chances(lattice: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+    """Log probability of each whole word, with a column per language."""
+    n, width = lattice[0].shape
+    ahead, logs = np.ones((width + 1, n, chances.shape[1])), np.zeros((n, chances.shape[1]))
+    for end in range(1, width + 1):
+        ahead[end] = 0
+        for size, pieces in enumerate(lattice[:end], 1):
+            own = pieces[:, end - size]
+            if size == 1 or (own < len(chances) - 1).any():
+                ahead[end] += ahead[end - size] * chances[own]
+        if end % SCALED == 0:
+            scale = ahead[end].copy()
+            ahead[max(0, end - len(lattice)) : end + 1] /= scale
+            logs += np.log(scale)
+    return logs + np.log(ahead[width])
+
+
+def expected_counts(lattice: list[np.ndarray], chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How often each piece is used in short words, every segmentation counted
+    by its probability in one language."""
+    n, width = lattice[0].shape
+    ahead, behind, counts = np.zeros((width + 1, n)), np.zeros((width + 1, n)), np.zeros(len(chances))
+    ahead[0] = behind[width] = 1
+    for end in range(1, width + 1):
+        for size, pieces in enumerate(lattice[:end], 1):
+            ahead[end] += ahead[end - size] * chances[pieces[:, end - size]]
     for start in reversed(range(width)):
-        for size, pieces in enumerate(lattice[start], 1):
-            rest = chances[pieces, 0] * behind[start + size]
-            behind[start] = behind[start] + rest
-            counts += np.bincount(pieces, ahead[start] * rest / ahead[width] * weights, len(chances))
+        for size, pieces in enumerate(lattice[: width - start], 1):
+            rest = chances[pieces[:, start]] * behind[start + size]
+            behind[start] += rest
+            counts += np.bincount(pieces[:, start], ahead[start] * rest / ahead[width] * weights, len(chances))
     return counts
 
 
-def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers and bytes (after a space), for each length; longer words
-    come as several runs."""
-    runs = [(i, run) for i, word in enumerate(words) for run in _runs(b" " + word.encode())]
+def by_length(words: list[str], most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers and bytes (after a space), for each length, some at a time.
+    With ``most``, longer words come as several runs."""
+    runs = []
+    for i, word in enumerate(words):
+        text = b" " + word.encode()
+        step = most or len(text)
+        runs += [(i, text[at : at + step]) for at in range(0, len(text), step)]
     sizes = np.array([len(run) for _, run in runs])
     for size in np.unique(sizes):
-        picked = [runs[k] for k in np.flatnonzero(sizes == size)]
-        yield np.array([i for i, _ in picked]), np.frombuffer(b"".join(r for _, r in picked), np.uint8).reshape(-1, size)
-
-
-def _runs(word: bytes) -> list[bytes]:
-    return [word[at : at + WORD_BYTES] for at in range(0, len(word), WORD_BYTES)]
+        same = np.flatnonzero(sizes == size)
+        for picked in np.array_split(same, len(same) * int(size) ** 2 // CELLS + 1):
+            if len(picked):
+                rows = np.frombuffer(b"".join(runs[k][1] for k in picked), np.uint8).reshape(-1, size)
+                yield np.array([runs[k][0] for k in picked]), rows
 
 
 def learn_chances(pieces: Pieces, words: list[str], counts: np.ndarray) -> np.ndarray:
     """One language's piece probabilities from its words and their counts."""
-    lattices = [(pieces.lattice(rows), counts[numbers]) for numbers, rows in by_length(words)]
+    lattices = [(pieces.lattice(rows), counts[numbers]) for numbers, rows in by_length(words, LEARNED_BYTES)]
     even = np.full(pieces.n + 1, 1 / pieces.n)
     even[-1] = 0
     chances = even
     for _ in range(ROUNDS):
-        used = sum(expected_counts(lattice, chances[:, None], weights) for lattice, weights in lattices)
+        used = sum(expected_counts(lattice, chances, weights) for lattice, weights in lattices)
         chances = (1 - UNSEEN) * used / used.sum() + UNSEEN * even
     return chances
 
@@ -142,15 +163,13 @@ def identifier(
         languages, vocabulary, chances = shared.value
         pieces = Pieces(vocabulary)
 
-        def log_chances(words: list[str]) -> np.ndarray:
+        def rate(words: list[str]) -> np.ndarray:
             found = np.zeros((len(words), len(languages)))
             for numbers, rows in by_length(words):
-                for at in range(0, len(rows), 20_000):
-                    chance = forward(pieces.lattice(rows[at : at + 20_000]), chances)[-1]
-                    np.add.at(found, numbers[at : at + 20_000], np.log(chance))
+                found[numbers] = log_chances(pieces.lattice(rows), chances)
             return found
 
-        known = WordRows(log_chances)
+        known = WordRows(rate)
         for texts in slices(batches):
             usable = [text.lower().split() if languages and text and _letter(text) else [] for text in texts]
             known.add(usable)

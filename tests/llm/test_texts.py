@@ -252,6 +252,34 @@ def test_learned_models_on_held_out_rows(spark, sf001):
     assert means[1] > 2 * means[0]
 
 
+def test_words_sum_all_segmentations():
+    pieces = languages.Pieces([b" th", b"the", b"e thing", b"ing that is long", b"in", b"g"])
+    draw = np.random.default_rng(0)
+    chances = np.vstack([draw.random((pieces.n, 2)) / 50, [[0, 0]]])
+    number = {}
+    for word in (b"e thing", b"ing that is long", b" th", b"the", b"in", *(bytes([b]) for b in range(256))):
+        number[word] = pieces.lattice(np.frombuffer(word, np.uint8)[None])[-1][0, 0]
+
+    def every_way(text):  # each way to cut the text, one by one
+        return sum((chances[number[text[:n]]] * every_way(text[n:]) for n in range(1, len(text) + 1) if text[:n] in number), np.zeros(2)) if text else np.ones(2)
+
+    for word in ("thing", "thething", "ing that is long", "g"):
+        ((_, rows),) = languages.by_length([word])
+        found = languages.log_chances(pieces.lattice(rows), chances)[0]
+        assert found == pytest.approx(np.log(every_way(b" " + word.encode())))
+    ((_, rows),) = languages.by_length(["q" * 3000])  # far below the least number that is not 0
+    assert languages.log_chances(pieces.lattice(rows), chances)[0] == pytest.approx(np.log(chances[[number[b" "]] + [number[b"q"]] * 3000]).sum(axis=0))
+
+
+def test_texts_without_letters_have_no_language(spark):
+    chances = np.full((257, 2), 1 / 256)
+    chances[256] = 0
+    identify = languages.identifier(spark, (["de", "en"], [], chances))
+    texts = [None, "", " 12 3.5", "½ ² ①", "x" * 3000, "中文"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").select("doc_id", identify("text").alias("r"))
+    assert {r.doc_id: r.r.lang for r in rows.collect()} == dict(enumerate(["und"] * 4 + ["de"] * 2))
+
+
 def test_rare_languages_are_learned(spark):
     # Made-up texts: one document in 2,000 is in the second language.
     texts = F.when(F.col("id") == 7, "der hund und die katze").otherwise("the dog and the cat")
