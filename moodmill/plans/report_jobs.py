@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.time import utc_day
 from moodmill.functions.votes import majority_vote
+from moodmill.operators import hourly
 from moodmill.operators import reports as rp
 from moodmill.operators import phases as ph
 from moodmill.operators import token_reports as tr
 from moodmill.operators.posts import dedupe_posts
-from moodmill.operators.scoring import SCORE_COLUMNS, kept_posts, match_lexicons
+from moodmill.operators.scoring import SCORE_COLUMNS, kept_posts, match_lexicons, rate_posts
 from moodmill.operators.tokens import tokenize
 from moodmill.operators.tracks import matched_track_ids
 from moodmill.plans.inputs import Inputs
+from moodmill.session import new_work_dir
 
 
 def _rated(spark, root):
@@ -72,6 +75,17 @@ def sentiment_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return rp.sentiment_by_hour(_rated(spark, root))
 
 
+def update_hourly_report(spark: SparkSession, root: str) -> DataFrame:
+    """The stored hourly report after taking in the deliveries of each month."""
+    inp, work = Inputs(spark, root), new_work_dir(spark, "update_hourly_report")
+    rate = lambda posts: rate_posts(posts, inp.lexicon_lookup, inp.stopwords, inp.tracks)
+    months = inp.posts.select(F.last_day(utc_day("received_ts")).alias("last")).distinct().orderBy("last")
+    for (last,) in months.collect():
+        landed = inp.posts.where(utc_day("received_ts") <= F.lit(last))
+        hourly.take_in_deliveries(landed, rate, f"{work}/rated", f"{work}/report")
+    return hourly.read_report(spark, f"{work}/report")
+
+
 def daily_sentiment_change(spark: SparkSession, root: str) -> DataFrame:
     return rp.daily_sentiment_change(_rated(spark, root))
 
