@@ -9,7 +9,11 @@ those that any two places share needs to be compared.
 
 Each task sorts its suffixes and sends them as front-coded runs (the length
 shared with the suffix before, and the rest).  The runs are merged by a loser
-tree that keeps the shared lengths and never compares those bytes again."""
+tree that keeps the shared lengths and never compares those bytes again.
+
+A prefix that very many different stretches share (a footer after different texts,
+say) would be too much for one task.  Its strings are counted by their hashes
+instead, which Spark adds up before it exchanges them."""
 
 from __future__ import annotations
 
@@ -19,13 +23,15 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 400
 GRAM = 32
 RUN_SUFFIXES = 20_000
 PART_SUFFIXES = 20_000
+CROWD = 20_000  # most stretches of one prefix that are merged; those of others are counted
+COUNTED_STRETCHES = 4_000
 _PLACE_BITS = 31  # for texts of any size
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _CODES = np.random.default_rng(0).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,6 +181,43 @@ def _merged(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"stretch": merged.stretch.to_numpy(), "spans": [s.ravel() for s in np.split(spans, cuts)]})
 
 
+def _wanted(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple]:
+    """The wanted stretches of each text: the text, place, first and last start,
+    hashes of prefix and stretch, and how often it occurs."""
+    for batch in batches:
+        for text, stretches, times in zip(batch.text, batch.stretches, batch.times, strict=True):
+            text, wanted = text.encode(), dict(zip(stretches, times, strict=True))
+            for at, first, last, prefix, stretch in zip(*(x.tolist() for x in _signed(places(text, length))), strict=True):
+                if n := wanted.pop(stretch, 0):
+                    yield text, at, first, last, prefix, stretch, n
+
+
+def _strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Hashes of all strings of the wanted stretches, in order, and the first one's
+    start relative to the place."""
+    names, found, hashed = ["stretch", "n", "first", "strings"], [], None
+    for text, at, first, last, _, stretch, n in _wanted(batches, length):
+        if text is not hashed:
+            hashed, hashes = text, Hashes(text)
+        starts = np.arange(first, last + 1)
+        found.append((stretch, n, first - at, hashes.of(starts, starts + length).view(np.int64)))
+        if len(found) >= COUNTED_STRETCHES:
+            yield pd.DataFrame(found, columns=names)
+            found = []
+    if found:
+        yield pd.DataFrame(found, columns=names)
+
+
+def _counted(texts: DataFrame, length: int) -> DataFrame:
+    """``stretch, spans`` as :func:`_merged` gives them, from counts of hashes."""
+    rows = texts.mapInPandas(partial(_strings, length=length), "stretch long, n long, first int, strings array<long>")
+    strings = rows.select("stretch", "n", "first", F.posexplode("strings").alias("turn", "string"))
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("all")).where("all > 1").select("string")
+    starts = strings.join(repeated, "string").select("stretch", (F.col("first") + F.col("turn")).alias("start"))
+    each = F.transform(F.collect_list("start"), lambda start: F.array(start, start))
+    return starts.groupBy("stretch").agg(F.flatten(each).alias("spans"))
+
+
 def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Sorted, front-coded runs of the wanted suffixes of each text."""
     names = ["prefix", "stretch", "n", "before", "suffix"]
@@ -186,12 +229,8 @@ def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame
         rest = [s[k:] for s, k in zip(rows.suffix, shared, strict=True)]
         return rows.assign(suffix=rest, shared=shared, run=run, turn=np.arange(len(rows)))
 
-    for batch in batches:
-        for text, stretches, times in zip(batch.text, batch.stretches, batch.times, strict=True):
-            text, wanted = text.encode(), dict(zip(stretches, times, strict=True))
-            for at, first, last, prefix, stretch in zip(*(x.tolist() for x in _signed(places(text, length))), strict=True):
-                if n := wanted.pop(stretch, 0):
-                    found.append((prefix, stretch, n, text[first:at], text[at : last + length]))
+    for text, at, first, last, prefix, stretch, n in _wanted(batches, length):
+        found.append((prefix, stretch, n, text[first:at], text[at : last + length]))
         if len(found) >= RUN_SUFFIXES:
             yield coded()
             found, run = [], run + 1
@@ -203,10 +242,10 @@ def _signed(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     return tuple(x.view(np.int64) for x in found)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id, text, spans`` of every row: the starts of repeated strings of
     ``length`` bytes as pairs of first and last (null or empty: none).  Other columns are in the
-    struct ``rest``.
+    struct ``rest``.  Prefixes of more than ``crowd`` stretches are counted, not merged.
 
     Matches never cross texts; the same row twice repeats itself.  Rows are
     told apart by id and text; null ids and texts are fine."""
@@ -226,13 +265,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # One row for equal stretches, however many copies there are; then those that share a suffix's start with any.
     stretches = marks.groupBy("prefix", "stretch").agg(F.count("*").alias("n"), F.min("key").alias("key"))
-    stretches = stretches.withColumn("all", F.sum("n").over(Window.partitionBy("prefix"))).where("all > 1").checkpoint()
-    parts = stretches.count() // PART_SUFFIXES + 1
-    wanted = stretches.groupBy("key").agg(
-        F.collect_list("stretch").alias("stretches"), F.collect_list("n").alias("times")
-    )
-    # All columns go along, so that the last join can use the same shuffle of the texts.
-    texts = keyed.join(wanted, "key").drop("rest", "key")
+    prefixes = stretches.groupBy("prefix").agg(F.sum("n").alias("all"), (F.count("*") > crowd).alias("crowded"))
+    stretches = stretches.join(prefixes.where("all > 1"), "prefix").checkpoint()
+    merge_n, count_n = stretches.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+    parts = merge_n // PART_SUFFIXES + 1
+
+    def holders(chosen: DataFrame) -> DataFrame:
+        """One text for each stretch.  All columns go along, so that the last join
+        can use the same shuffle of the texts."""
+        lists = F.collect_list("stretch").alias("stretches"), F.collect_list("n").alias("times")
+        return keyed.join(chosen.groupBy("key").agg(*lists), "key").drop("rest", "key")
+
+    texts = holders(stretches.where(~F.col("crowded")))
     columns = "prefix long, stretch long, n long, before binary, suffix binary, shared int, run long, turn int"
     runs = texts.mapInPandas(partial(_runs, length=length), columns).withColumn("part", F.pmod("prefix", F.lit(parts)))
 
@@ -240,6 +284,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return _merged(rows, length)
 
     spans = runs.groupBy("part").applyInPandas(merged, "stretch long, spans array<int>").where("size(spans) > 0")
+    if count_n:
+        spans = spans.unionByName(_counted(holders(stretches.where("crowded")), length))
 
     found = marks.join(spans, "stretch").select("doc_id", "key", F.transform("spans", lambda s: s + F.col("at")).alias("spans"))
     found = found.groupBy("key").agg(F.collect_list(F.struct("doc_id", "spans")).alias("found"))

@@ -110,8 +110,8 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
-def test_repeated_passages(spark, docs):
-    rows = made_up()
+def without_repeated_strings(rows):
+    """Each text's bytes outside 400-byte strings that start twice, by brute force."""
     starts = Counter(t[i : i + 400] for _, text in rows for t in [(text or "").encode()] for i in range(len(t) - 399))
     wanted = Counter()
     for doc_id, text in rows:
@@ -121,9 +121,25 @@ def test_repeated_passages(spark, docs):
             if starts[whole[i : i + 400]] > 1:
                 gone[i : i + 400] = True
         wanted[doc_id, bytes(np.frombuffer(whole, np.uint8)[~gone])] += 1
-    spans = repeats.repeated_spans(docs)
+    return wanted
+
+
+@pytest.mark.parametrize("crowd", [0, 1, repeats.CROWD])
+def test_repeated_passages(spark, docs, crowd):
+    rows = made_up()
+    pick = random.Random(5)
+    # A footer just under and one just over the length, each after different texts.
+    for size in (390, 405):
+        footer = "".join(pick.choices("klmnop qr", k=size))
+        rows += [(1000 + size + i, "".join(pick.choices("st", k=300)) + footer) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = repeats.repeated_spans(docs, crowd=crowd)
     kept = spans.select("doc_id", repeats.remover()("text", "spans")["kept"].alias("kept")).collect()
-    assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == wanted
+    assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == without_repeated_strings(rows)
+
+
+def test_texts_without_repeats_keep_their_columns(docs):
+    rows = made_up()
     shortened = repeats.without_repeats(docs)
     assert shortened.columns == docs.columns and shortened.count() == len(rows)
 
