@@ -11,8 +11,7 @@ Each task sorts its suffixes and sends them as front-coded runs (the length
 shared with the suffix before, and the rest).  The runs are merged by a loser
 tree that keeps the shared lengths and never compares those bytes again.
 
-A prefix that very many different stretches share (a footer after different texts,
-say) would be too much for one task.  Its strings are counted by their hashes
+A prefix at very many places (a footer after different texts, say) would be too much for one task.  Its strings are counted by their hashes
 instead, which Spark adds up before it exchanges them."""
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ LENGTH = 400
 GRAM = 32
 RUN_SUFFIXES = 20_000
 PART_SUFFIXES = 20_000
-CROWD = 20_000  # most stretches of one prefix that are merged; those of others are counted
+CROWD = 20_000  # most places of one prefix whose suffixes are merged; strings of others are counted
 COUNTED_STRETCHES = 4_000
 _PLACE_BITS = 31  # for texts of any size
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -245,7 +244,7 @@ def _signed(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id, text, spans`` of every row: the starts of repeated strings of
     ``length`` bytes as pairs of first and last (null or empty: none).  Other columns are in the
-    struct ``rest``.  Prefixes of more than ``crowd`` stretches are counted, not merged.
+    struct ``rest``.  Prefixes at more than ``crowd`` places are counted, not merged.
 
     Matches never cross texts; the same row twice repeats itself.  Rows are
     told apart by id and text; null ids and texts are fine."""
@@ -265,8 +264,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
 
     # One row for equal stretches, however many copies there are; then those that share a suffix's start with any.
     stretches = marks.groupBy("prefix", "stretch").agg(F.count("*").alias("n"), F.min("key").alias("key"))
-    prefixes = stretches.groupBy("prefix").agg(F.sum("n").alias("all"), (F.count("*") > crowd).alias("crowded"))
-    stretches = stretches.join(prefixes.where("all > 1"), "prefix").checkpoint()
+    prefixes = marks.groupBy("prefix").agg(F.count("*").alias("all")).where("all > 1")
+    stretches = stretches.join(prefixes, "prefix").withColumn("crowded", F.col("all") > crowd).checkpoint()
     merge_n, count_n = stretches.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
     parts = merge_n // PART_SUFFIXES + 1
 
