@@ -11,8 +11,9 @@ Each task sorts its suffixes and sends them as front-coded runs (the length
 shared with the suffix before, and the rest).  The runs are merged by a loser
 tree that keeps the shared lengths and never compares those bytes again.
 
-A prefix at very many places (a footer after different texts, say) would be too much for one task.  Its strings are counted by their hashes
-instead, which Spark adds up before it exchanges them."""
+A prefix at very many places (a footer after different texts, say) would be too
+much for one task.  Its strings are counted by their hashes instead, which Spark
+adds up before it exchanges them."""
 
 from __future__ import annotations
 
