@@ -22,6 +22,7 @@ gathers its copies in one task.  :func:`compact` folds all runs into one.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from moodmill.sources.tables import POSTS_SCHEMA, read_if_stored
 
 log = logging.getLogger("moodmill.ingest")
 
+FOOTERS_AT_ONCE = 32
 MARKER = "version bigint, files array<string>, compacted boolean"
 
 
@@ -42,22 +44,20 @@ def same_schema(found: T.StructType, declared: T.StructType = POSTS_SCHEMA) -> b
     return a == b
 
 
-def landed_files(spark: SparkSession, landing: str, glob: str = "*.parquet") -> list:
-    """Landed files in arrival order (modification time, then path)."""
-    listing = (
+def new_files(spark: SparkSession, landing: str, table: str, glob: str = "*.parquet") -> list:
+    """Landed files that no run has committed, in arrival order (modification
+    time, then path)."""
+    landed = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(landing)
         .select("path", "modificationTime")
-        .orderBy("modificationTime", "path")
     )
-    return [r.path for r in listing.collect()]
-
-
-def committed_files(spark: SparkSession, table: str) -> set:
     commits = read_if_stored(spark, f"{table}/_commits")
-    return set() if commits is None else {r.f for r in commits.select(F.explode("files").alias("f")).collect()}
+    if commits is not None:
+        landed = landed.join(commits.select(F.explode("files").alias("path")), "path", "left_anti")
+    return [r.path for r in landed.orderBy("modificationTime", "path").collect()]
 
 
 def latest_delivery(rows: DataFrame) -> DataFrame:
@@ -73,13 +73,13 @@ def ingest(
     """Ingest the landed files not yet committed.  Returns counts of the run.
 
     Posts of ``withdrawn`` accounts (``author_id``) are left out."""
-    done = committed_files(spark, table)
-    todo = [f for f in landed_files(spark, landing, glob) if f not in done]
+    todo = new_files(spark, landing, table, glob)
     if not todo:
         return {"files": 0}
-    good, bad = [], []
-    for f in todo:
-        (good if same_schema(spark.read.parquet(f).schema) else bad).append(f)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        matches = list(pool.map(lambda f: same_schema(spark.read.parquet(f).schema), todo))
+    good = [f for f, same in zip(todo, matches, strict=True) if same]
+    bad = [f for f, same in zip(todo, matches, strict=True) if not same]
     version = (vt.latest_version(spark, table) or 0) + 1
     if bad:
         log.warning("rejected %d files with a foreign schema", len(bad))
