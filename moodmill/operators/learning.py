@@ -1,8 +1,8 @@
 """Models learned from human labels with Spark ML.
 
 Both models train on labelled posts whose ``post_id`` is not a multiple of 5
-and are judged on the rest; both read features computed from the post text
-through the lexicons.  Training runs distributed (Spark ML's
+and are judged on the rest.  Both read the post's lexicon scores; the post
+classifier also reads its words.  Training runs distributed (Spark ML's
 optimisers aggregate gradients over partitions); scoring is a per-row
 transform.
 """
@@ -13,14 +13,19 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.text import NOISE_PREFIXES, lower_text, split_spaces, starts_with_any
 from moodmill.functions.votes import anchored_vote, majority_vote
 from moodmill.operators.lexicons import ANCHOR, LEXICONS
 
 
-def holdout(col: str = "post_id", k: int = 5):
+PARTS = 5  # by post_id; part 0 is held out
+DOUBT = 10.0  # labelled posts that a word needs before its own shares count half
+
+
+def holdout(col: str = "post_id", k: int = PARTS):
     return F.pmod(F.col(col), F.lit(k)) == 0
 
 
@@ -68,20 +73,61 @@ def learn_vote_weights(rated: DataFrame, consensus: DataFrame) -> DataFrame:
     return to_label.transform(model.transform(ex.where(holdout()))).select("post_id", "predicted")
 
 
+def distinct_words(text: str) -> Column:
+    """The different scoring tokens of a text, stopwords included."""
+    pieces = split_spaces(lower_text(text))
+    return F.array_distinct(F.filter(pieces, lambda t: (t != "") & ~starts_with_any(t, NOISE_PREFIXES)))
+
+
+def label_counts(train: DataFrame, labels: list) -> DataFrame:
+    """``term, seen``: how many training posts of each part and label hold a word."""
+    rows = train.select(F.pmod("post_id", F.lit(PARTS)).alias("part"), "label", F.explode(distinct_words("text")).alias("term"))
+    here = [[(F.col("part") == part) & (F.col("label") == label) for label in labels] for part in range(1, PARTS)]
+    return rows.groupBy("term").agg(F.array(*[F.array(*map(F.count_if, row)) for row in here]).alias("seen"))
+
+
+def word_features(posts: DataFrame, counts: DataFrame, shares: list) -> tuple:
+    """For each label, how much the words of a post speak for it: the sum of
+    log(share of the label among posts with the word / share among all posts).
+
+    A training post's own part does not count, so that no post is judged by its
+    own label.  Returns ``(posts with features, column names)``, one row per
+    ``post_id``; unknown words say nothing."""
+    part = F.pmod("post_id", F.lit(PARTS))
+    rows = posts.select(F.struct("*").alias("post"), "post_id", part.alias("part"), F.explode_outer(distinct_words("text")).alias("term"))
+    rows = rows.join(counts, "term", "left")
+    seen = [
+        sum(F.when(F.col("part") == p, 0).otherwise(F.col("seen")[p - 1][at]) for p in range(1, PARTS))
+        for at in range(len(shares))
+    ]
+    names = [f"_words_{at}" for at in range(len(shares))]
+    says = [F.log((n / share + DOUBT) / (sum(seen) + DOUBT)) for n, share in zip(seen, shares, strict=True)]
+    sums = [F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in zip(names, says, strict=True)]
+    return rows.groupBy("post_id").agg(F.first("post").alias("post"), *sums).select("post.*", *names), names
+
+
 def train_post_classifier(labelled: DataFrame, targets: DataFrame) -> DataFrame:
     """Train a classifier on labelled posts and rate ``targets`` with it.
 
-    Both inputs carry the per-lexicon scores of each post's text
-    (``<lexicon>_score``); ``labelled`` also has ``label``.  The features are
-    those dictionary scores of the text and their vote summaries
-    (:func:`vote_features`); on these labels a bag of hashed words overfits
-    and does worse.  Returns each target's label and that label's
-    probability."""
-    ex, feats = vote_features(labelled)
-    indexer, model = _fit_label_model(ex.where(~holdout()), feats)
-    tx, _ = vote_features(targets)
+    Both inputs carry ``post_id``, ``text`` and the per-lexicon scores of that
+    text (``<lexicon>_score``); ``labelled`` also has ``label``.  The features
+    are what the words say for each label (:func:`word_features`), the
+    dictionary scores and their vote summaries (:func:`vote_features`).
+    Returns each target's label and that label's probability."""
+    train = labelled.where(~holdout())
+    found = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    labels = sorted(found)
+    shares = [found[label] / sum(found.values()) for label in labels]
+    counts = label_counts(train, labels)
+
+    def features(posts: DataFrame) -> tuple:
+        posts, words = word_features(posts, counts, shares)
+        posts, votes = vote_features(posts)
+        return posts, words + votes
+
+    indexer, model = _fit_label_model(*features(train))
     scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels).transform(
-        model.transform(tx)
+        model.transform(features(targets)[0])
     )
     prob = F.array_max(vector_to_array("probability"))
     return scored.select("post_id", "predicted", prob.alias("probability"))

@@ -50,7 +50,7 @@ def train_post_classifier(spark: SparkSession, root: str) -> DataFrame:
     labelled = posts.join(consensus.select("post_id", "label"), "post_id")
     tokens = tokenize(labelled.select("post_id", "text"), inp.stopwords)
     labelled = score_posts(labelled, match_lexicons(tokens, inp.lexicon_lookup))
-    return ml.train_post_classifier(labelled, inp.rated())
+    return ml.train_post_classifier(labelled, inp.rated().withColumnRenamed("Tweet", "text"))
 
 
 # Reference SQL (DuckDB dialect) for the label jobs; tests compare the jobs with it.
