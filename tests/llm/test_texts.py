@@ -138,6 +138,17 @@ def test_repeated_passages(spark, docs, crowd):
     assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == without_repeated_strings(rows)
 
 
+def test_repeated_passages_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_SUFFIXES", 10)
+    pick = random.Random(6)
+    # Invented passages that start alike but belong to different parts, each in two texts.
+    passages = ["same start " * 9 + "".join(pick.choices("abcdefg hij", k=900)) for _ in range(40)]
+    rows = [(i, "".join(pick.choices("st", k=300)) + passages[i % 40]) for i in range(80)]
+    spans = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    kept = spans.select("doc_id", repeats.remover()("text", "spans")["kept"].alias("kept")).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == without_repeated_strings(rows)
+
+
 def test_texts_without_repeats_keep_their_columns(docs):
     rows = made_up()
     shortened = repeats.without_repeats(docs)
