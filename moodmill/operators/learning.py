@@ -92,18 +92,18 @@ def word_features(posts: DataFrame, counts: DataFrame, shares: list) -> tuple:
 
     A training post's own part does not count, so that no post is judged by its
     own label.  Returns ``(posts with features, column names)``, one row per
-    ``post_id``; unknown words say nothing."""
+    ``post_id``; unknown words say nothing.  Only ids travel with the words; the
+    posts themselves meet the sums at the end."""
     part = F.pmod("post_id", F.lit(PARTS))
-    rows = posts.select(F.struct("*").alias("post"), "post_id", part.alias("part"), F.explode_outer(distinct_words("text")).alias("term"))
-    rows = rows.join(counts, "term", "left")
+    rows = posts.select("post_id", part.alias("part"), F.explode(distinct_words("text")).alias("term")).join(counts, "term")
     seen = [
         sum(F.when(F.col("part") == p, 0).otherwise(F.col("seen")[p - 1][at]) for p in range(1, PARTS))
         for at in range(len(shares))
     ]
     names = [f"_words_{at}" for at in range(len(shares))]
     says = [F.log((n / share + DOUBT) / (sum(seen) + DOUBT)) for n, share in zip(seen, shares, strict=True)]
-    sums = [F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in zip(names, says, strict=True)]
-    return rows.groupBy("post_id").agg(F.first("post").alias("post"), *sums).select("post.*", *names), names
+    sums = rows.groupBy("post_id").agg(*[F.sum(value).alias(name) for name, value in zip(names, says, strict=True)])
+    return posts.join(sums, "post_id", "left").fillna(0.0, names), names
 
 
 def train_post_classifier(labelled: DataFrame, targets: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def train_post_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     inp = Inputs(spark, root)
     consensus = lb.label_consensus(inp.table("post_labels")).where(F.col("label").isNotNull())
-    posts = dedupe_posts(inp.posts.where(F.col("text").isNotNull()).select("post_id", "text"))
-    labelled = posts.join(consensus.select("post_id", "label"), "post_id")
+    posts = inp.posts.where(F.col("text").isNotNull()).select("post_id", "text")
+    labelled = dedupe_posts(posts.join(consensus.select("post_id", "label"), "post_id"))
     tokens = tokenize(labelled.select("post_id", "text"), inp.stopwords)
-    labelled = score_posts(labelled, match_lexicons(tokens, inp.lexicon_lookup))
+    # Training reads the labelled posts several times; they are found among all posts once.
+    labelled = score_posts(labelled, match_lexicons(tokens, inp.lexicon_lookup)).checkpoint()
     return ml.train_post_classifier(labelled, inp.rated().withColumnRenamed("Tweet", "text"))
 
 
