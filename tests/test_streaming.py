@@ -122,3 +122,16 @@ def test_alert_stream_matches_table(spark, landed, tmp_path):
     got = {tuple(r) for r in windows.read_alert_windows(spark, f"{tmp_path}/out", min_posts=3).collect()}
     want = {tuple(r) for r in negative_windows(inp.rated(), min_posts=3).select("window_start", "posts", "negative", "neg_share").collect()}
     assert got == want
+
+
+def test_json_folders_are_shared_by_the_tasks(spark, scratch):
+    """A folder for each of many small batches is not left to one task."""
+    results = spark.range(200).select(
+        F.timestamp_seconds(F.col("id") * 10).alias("batch_start"), F.lit("x").alias("Tweet"),
+        F.lit(1.0).alias("ratings"), F.lit("y").alias("place"),
+    )
+    rating.write_json_batch(results, f"{scratch}/json")
+    files = [name for _, _, names in os.walk(f"{scratch}/json") for name in names if name.startswith("part-")]
+    tasks = min(spark.sparkContext.defaultParallelism, 4)
+    assert len(files) == 200 and len({name.split("-")[1] for name in files}) >= tasks
+    assert rating.read_json_results(spark, f"{scratch}/json").count() == 200
