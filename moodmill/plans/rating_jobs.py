@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import scoring
 from moodmill.operators.posts import dedupe_posts
-from moodmill.operators.tokens import tokenize
+from moodmill.operators.tokens import count_terms, tokenize
 from moodmill.operators.tracks import match_tracked_posts as _match_tracked
 from moodmill.plans.inputs import Inputs
 
@@ -33,7 +33,9 @@ def match_lexicons(spark: SparkSession, root: str) -> DataFrame:
 
 def word_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Each word's total contribution to each post's score per lexicon."""
-    return scoring.word_intensity(match_lexicons(spark, root))
+    inp = Inputs(spark, root)
+    terms = count_terms(dedupe_posts(inp.posts.select("post_id", "text")), inp.stopwords)
+    return scoring.word_intensity(scoring.match_lexicons(terms, inp.lexicon_lookup))
 
 
 def rate_post_table(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from moodmill.operators import phases as ph
 from moodmill.operators import token_reports as tr
 from moodmill.operators.posts import dedupe_posts
 from moodmill.operators.scoring import SCORE_COLUMNS, kept_posts, match_lexicons, rate_posts
-from moodmill.operators.tokens import tokenize
+from moodmill.operators.tokens import count_terms, tokenize
 from moodmill.operators.tracks import matched_track_ids
 from moodmill.plans.inputs import Inputs
 from moodmill.session import new_work_dir
@@ -208,6 +208,10 @@ def _rated_tokens(inp: Inputs):
     return rated, tokens
 
 
+def _rated_terms(inp: Inputs) -> DataFrame:
+    return count_terms(inp.rated().select("post_id", F.col("Tweet").alias("text")), inp.stopwords)
+
+
 def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     rated, tokens = _rated_tokens(inp)
@@ -230,8 +234,7 @@ def term_contributions(spark: SparkSession, root: str) -> DataFrame:
     from moodmill.operators.scoring import word_intensity
 
     inp = Inputs(spark, root)
-    _, tokens = _rated_tokens(inp)
-    return tr.term_contributions(word_intensity(match_lexicons(tokens, inp.lexicon_lookup)))
+    return tr.term_contributions(word_intensity(match_lexicons(_rated_terms(inp), inp.lexicon_lookup)))
 
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
