@@ -55,12 +55,11 @@ def top_terms_by_lexicon(matches: DataFrame, k: int = 20) -> DataFrame:
 
 def term_contributions(intensity: DataFrame, k: int = 20) -> DataFrame:
     totals = intensity.groupBy("lexicon", "term").agg(F.sum("intensity").cast(SCORE_TYPE).alias("total"))
-    pos = rank_top(totals.where(F.col("total") > 0), ["lexicon"], [F.desc("total"), F.asc("term")], k)
-    neg = rank_top(totals.where(F.col("total") < 0), ["lexicon"], [F.asc("total"), F.asc("term")], k)
-    cols = ["lexicon", "side", "rank", "term", "total"]
-    return pos.withColumn("side", F.lit("positive")).select(*cols).unionByName(
-        neg.withColumn("side", F.lit("negative")).select(*cols)
-    )
+    # Both sides in one ranking, so that the posts are rated and split into words once.
+    side = F.when(F.col("total") > 0, "positive").when(F.col("total") < 0, "negative")
+    sides = totals.withColumn("side", side).where(F.col("side").isNotNull())
+    top = rank_top(sides, ["lexicon", "side"], [F.desc(F.abs("total")), F.asc("term")], k)
+    return top.select("lexicon", "side", "rank", "term", "total")
 
 
 def heavy_hitters(tokens: DataFrame, support: float = 0.001, buckets: int = 1 << 20) -> DataFrame:
