@@ -43,9 +43,10 @@ def unmatched_frequent_tokens(tokens: DataFrame, lexicons: DataFrame, k: int = 1
 
 
 def top_terms_by_lexicon(matches: DataFrame, k: int = 20) -> DataFrame:
+    """``matches`` are those of counted terms, one row per post, lexicon and term."""
     g = matches.groupBy("lexicon", "term").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("post_id").alias("posts"),
+        F.sum("n").alias("occurrences"),
+        F.count(F.lit(1)).alias("posts"),
         F.first("score").alias("score"),
     )
     return rank_top(g, ["lexicon"], [F.desc("occurrences"), F.asc("term")], k).select(

@@ -226,8 +226,7 @@ def unmatched_frequent_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms_by_lexicon(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    _, tokens = _rated_tokens(inp)
-    return tr.top_terms_by_lexicon(match_lexicons(tokens, inp.lexicon_lookup))
+    return tr.top_terms_by_lexicon(match_lexicons(_rated_terms(inp), inp.lexicon_lookup))
 
 
 def term_contributions(spark: SparkSession, root: str) -> DataFrame:
