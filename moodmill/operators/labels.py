@@ -92,14 +92,15 @@ def label_agreement(rated: DataFrame, majority: DataFrame, consensus: DataFrame)
     return out.withColumn("accuracy", ratio(F.col("correct"), F.col("posts")))
 
 
-def label_term_scores(tokens: DataFrame, consensus: DataFrame, min_posts: int = 5) -> DataFrame:
+def label_term_scores(terms: DataFrame, consensus: DataFrame, min_posts: int = 5) -> DataFrame:
     """Log-odds polarity of each token among positive versus negative labelled posts.
 
-    score = log2(((pos + 0.5) / (P + 1)) / ((neg + 0.5) / (N + 1)))"""
+    score = log2(((pos + 0.5) / (P + 1)) / ((neg + 0.5) / (N + 1))).  ``terms`` has one
+    row per post and term."""
     lab = consensus.where(F.col("label").isin("positive", "negative")).select("post_id", "label")
     p_total = lab.agg(F.count_if(F.col("label") == "positive")).scalar()
     n_total = lab.agg(F.count_if(F.col("label") == "negative")).scalar()
-    post_terms = tokens.select("post_id", "term").distinct().join(lab, "post_id")
+    post_terms = terms.select("post_id", "term").join(lab, "post_id")
     g = post_terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("label") == "positive").alias("pos"),

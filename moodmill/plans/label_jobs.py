@@ -10,7 +10,7 @@ from moodmill.operators import labels as lb
 from moodmill.operators import learning as ml
 from moodmill.operators.posts import dedupe_posts
 from moodmill.operators.scoring import SCORE_COLUMNS
-from moodmill.operators.tokens import tokenize
+from moodmill.operators.tokens import count_terms, tokenize
 from moodmill.plans.inputs import Inputs
 
 
@@ -31,8 +31,9 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def label_term_scores(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    tokens = tokenize(dedupe_posts(inp.posts.select("post_id", "text")), inp.stopwords)
-    return lb.label_term_scores(tokens, lb.label_consensus(inp.table("post_labels")))
+    consensus = lb.label_consensus(inp.table("post_labels"))
+    labelled = dedupe_posts(inp.posts.select("post_id", "text")).join(consensus, "post_id", "left_semi")
+    return lb.label_term_scores(count_terms(labelled, inp.stopwords), consensus)
 
 
 def learn_vote_weights(spark: SparkSession, root: str) -> DataFrame:
