@@ -9,7 +9,7 @@ from moodmill.functions.votes import majority_vote
 from moodmill.operators import labels as lb
 from moodmill.operators import learning as ml
 from moodmill.operators.posts import dedupe_posts
-from moodmill.operators.scoring import SCORE_COLUMNS
+from moodmill.operators.scoring import SCORE_COLUMNS, chosen_posts
 from moodmill.operators.tokens import count_terms, tokenize
 from moodmill.plans.inputs import Inputs
 
@@ -22,11 +22,18 @@ def annotator_agreement(spark: SparkSession, root: str) -> DataFrame:
     return lb.annotator_agreement(Inputs(spark, root).table("post_labels"))
 
 
-def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+def _rated_and_labelled(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The rated posts that have a consensus label, and the labels.  Few posts have
+    one, so the others are not rated; both are read several times, so they are stored."""
     inp = Inputs(spark, root)
-    rated = inp.rated()
+    consensus = lb.label_consensus(inp.table("post_labels")).where(F.col("label").isNotNull()).checkpoint()
+    return inp.rated(only=chosen_posts(consensus)).checkpoint(), consensus
+
+
+def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    rated, consensus = _rated_and_labelled(spark, root)
     majority = rated.select("post_id", majority_vote([F.col(c) for c in SCORE_COLUMNS]).alias("ratings"))
-    return lb.label_agreement(rated, majority, lb.label_consensus(inp.table("post_labels")))
+    return lb.label_agreement(rated, majority, consensus)
 
 
 def label_term_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -37,8 +44,7 @@ def label_term_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learn_vote_weights(spark: SparkSession, root: str) -> DataFrame:
-    inp = Inputs(spark, root)
-    return ml.learn_vote_weights(inp.rated(), lb.label_consensus(inp.table("post_labels")))
+    return ml.learn_vote_weights(*_rated_and_labelled(spark, root))
 
 
 def train_post_classifier(spark: SparkSession, root: str) -> DataFrame:
