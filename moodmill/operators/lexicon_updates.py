@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.numbers import SCORE_TYPE
 from moodmill.operators import versions as vt
+from moodmill.operators.scoring import chosen_posts
 
 KEY = ["lexicon", "term"]
 
@@ -72,8 +73,9 @@ def rescore_changed(
 
     ``tokens`` are the scoring tokens of the rated posts; ``rate_new`` maps a
     DataFrame of post ids to their ratings under the new lexicons (only those
-    posts are re-rated)."""
-    affected = tokens.join(F.broadcast(changed_terms(changes)), "term", "left_semi").select("post_id").distinct()
+    posts are re-rated).  The ids are stored, so that the tokens are read once."""
+    affected = tokens.join(F.broadcast(changed_terms(changes)), "term", "left_semi")
+    affected = chosen_posts(affected)
     old = rated_old.join(affected, "post_id", "left_semi").select("post_id", F.col("ratings").alias("old_ratings"))
     new = rate_new(affected).select("post_id", F.col("ratings").alias("new_ratings"))
     j = old.join(new, "post_id")

@@ -72,6 +72,19 @@ def cut(lines, keep=0.9):
     return lines.where(F.col("line_no") <= int(m * keep))
 
 
+def test_touched_posts_are_found_once(spark):
+    tokens = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "post_id long, term string")
+    changes = spark.createDataFrame([("polarity", "a")], "lexicon string, term string")
+    rated, given = spark.createDataFrame([(1, 1.0), (2, 0.0)], "post_id long, ratings double"), []
+
+    def rate_new(ids):
+        given.append(ids)
+        return ids.withColumn("ratings", F.lit(-1.0))
+
+    assert [tuple(r) for r in rescore_changed(rated, tokens, changes, rate_new).collect()] == [(1, 1.0, -1.0, True)]
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refresh_and_rescore(spark, odd, scratch):
     inp = Inputs(spark, odd)
     new_files = inp.lexicon_files
