@@ -42,16 +42,17 @@ def read(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.option("basePath", table).parquet(*paths).drop("version") if paths else None
 
 
-def replace(rows: DataFrame, table: str, days: list[date], mark: int | None = None) -> int:
+def replace(rows: DataFrame, table: str, days: list[date], mark: int | None = None, in_place: bool = False) -> int:
     """Replace ``days`` by ``rows`` (which have a ``day`` among them) and commit.
 
-    Returns how many rows the table has lost."""
+    Rows are moved to have few files a day.  Those that were read from the table
+    and are still ``in_place`` come day by day already.  Returns how many rows the table has lost."""
     spark = rows.sparkSession
     before = _current(spark, table)
     version = (_commits(spark, table).agg(F.max("version")).first()[0] or 0) + 1
     path = f"{table}/version={version}"
     # One file a day, or several where a day is large.
-    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    (rows if in_place else rows.hint("rebalance", "day")).write.mode("overwrite").partitionBy("day").parquet(path)
     stored = read_if_stored(spark, path)
     counts = {} if stored is None else dict(map(tuple, stored.groupBy("day").count().collect()))
     mark = taken(spark, table) if mark is None else mark

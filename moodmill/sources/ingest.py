@@ -110,11 +110,13 @@ def _current(spark: SparkSession, table: str) -> list:
 
 
 def read_posts_table(spark: SparkSession, table: str) -> DataFrame:
-    """The clean posts table: latest delivery per ``post_id`` over all runs."""
+    """The clean posts table: latest delivery per ``post_id`` over all runs.  One
+    run's rows need no merge, as it wrote one for each post."""
     paths = [f"{table}/version={v}" for v in _current(spark, table)]
     if not paths:
         return spark.createDataFrame([], POSTS_SCHEMA)
-    return latest_delivery(spark.read.schema(POSTS_SCHEMA).parquet(*paths)).select(*POSTS_SCHEMA.names)
+    rows = spark.read.schema(POSTS_SCHEMA).parquet(*paths)
+    return (latest_delivery(rows) if len(paths) > 1 else rows).select(*POSTS_SCHEMA.names)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 only what changed."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from moodmill.operators.scoring import lexicon_side, rate_posts
 from moodmill.operators.tokens import tokenize
 from moodmill.operators import versions as vt
 from moodmill.plans.inputs import Inputs
-from moodmill.sources.ingest import ingest, read_posts_table, read_quarantine
+from moodmill.sources.ingest import erase, ingest, read_posts_table, read_quarantine
+from moodmill.sources.tables import POSTS_SCHEMA
 from tests.test_streaming import land
 
 
@@ -51,9 +53,6 @@ def test_ingest_merges_quarantines_and_reruns(spark, odd, scratch):
 
 
 def test_latest_delivery_wins(spark, scratch):
-    from datetime import datetime
-    from moodmill.sources.tables import POSTS_SCHEMA
-
     t = datetime(2026, 9, 1)
     rows = [
         (1, t, datetime(2026, 9, 1, 0, 1), 5, "first", "en", None, None),
@@ -67,6 +66,24 @@ def test_latest_delivery_wins(spark, scratch):
     assert [(r.post_id, r.text) for r in got] == [(1, "edited")]
 
 
+def test_one_run_is_read_and_erased_without_a_merge(spark, scratch):
+    landing, table = os.path.join(scratch, "l"), os.path.join(scratch, "t")
+
+    def plan():
+        return read_posts_table(spark, table)._jdf.queryExecution().optimizedPlan().toString()
+
+    for run in range(2):
+        t = datetime(2026, 9, 1, run)
+        posts = [(i, t, t, i % 2, f"post {i} of run {run}", "en", None, None) for i in (1, 2, run + 3) for _ in range(2)]
+        spark.createDataFrame(posts, POSTS_SCHEMA).write.mode("append").parquet(landing)
+        ingest(spark, landing, table)
+        assert ("Aggregate" in plan()) == bool(run)
+    assert erase(spark, table, spark.createDataFrame([(1,)], "author_id long")) == 2
+    assert "Aggregate" not in plan()
+    got = sorted((r.post_id, r.text) for r in read_posts_table(spark, table).collect())
+    assert got == [(2, "post 2 of run 1"), (4, "post 4 of run 1")]
+
+
 def cut(lines, keep=0.9):
     m = lines.agg(F.max("line_no")).first()[0]
     return lines.where(F.col("line_no") <= int(m * keep))
