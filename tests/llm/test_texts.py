@@ -149,6 +149,15 @@ def test_repeated_passages_in_many_parts(spark, monkeypatch):
     assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == without_repeated_strings(rows)
 
 
+def test_texts_hashed_together_keep_their_own_places():
+    texts = [(text or "").encode() for _, text in made_up()]
+    together = list(repeats.places(texts, 400))
+    alone = [found for text in texts for found in repeats.places([text], 400)]
+    assert len(together) == len(texts) and any(len(at) for at, *_ in together)
+    for many, one in zip(together, alone, strict=True):
+        assert all(np.array_equal(a, b) for a, b in zip(many, one, strict=True))
+
+
 def test_texts_without_repeats_keep_their_columns(docs):
     rows = made_up()
     shortened = repeats.without_repeats(docs)
